@@ -362,3 +362,9 @@ SELECT CASE WHEN agent IS NULL THEN 'Unknown'
        count(*)::BIGINT AS requests
 FROM a GROUP BY 1
 """
+
+
+def user_agent_profile_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Requests per user-agent profile (browser, engine, OS, platform, mobile)."""
+    prof = user_agent_profile(spark, base)
+    return prof.groupBy("browser", "engine", "os", "platform", "mobile").agg(F.count(F.lit(1)).alias("requests"))
