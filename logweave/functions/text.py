@@ -9,8 +9,15 @@ from pyspark.sql import types as T
 def empty_strings() -> Column:
     return F.array().cast(T.ArrayType(T.StringType()))
 
+REGEX_META = ".$|()[{^?*+\\"
+
+
 def quote_regex(sep: str) -> str:
-    """Java regex that matches ``sep`` literally."""
+    """Java regex that matches ``sep`` literally. A single character is written so
+    that Java's ``String.split`` takes its no-regex fast path (a quoted ``\\Q..\\E``
+    pattern would be compiled again for every row)."""
+    if len(sep) == 1:
+        return "\\" + sep if sep in REGEX_META else sep
     return "\\Q" + sep + "\\E"
 
 def as_col(c: Column | str) -> Column:
@@ -25,12 +32,12 @@ def split_drop_trailing(col: Column | str, sep: str) -> Column:
     empty pieces are dropped, leading and inner ones stay. ``''`` gives ``['']``
     and a text made only of separators gives ``[]``."""
     c = as_col(col)
-    stripped = F.regexp_replace(c, "(?:" + quote_regex(sep) + ")+\\z", "")
-    return (
-        F.when(c == "", F.array(F.lit("")))
-        .when(stripped == "", empty_strings())
-        .otherwise(F.split(stripped, quote_regex(sep), -1))
-    )
+    if len(sep) == 1:
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(c, "(?:" + quote_regex(sep) + ")+\\z", "")
+    return F.when(stripped == "", F.when(c == "", F.array(F.lit(""))).otherwise(empty_strings())).otherwise(
+        F.split(stripped, quote_regex(sep), -1))
 
 def piece(arr: Column, index: int) -> Column:
     """0-based element, NULL when absent (never raises under ANSI mode)."""

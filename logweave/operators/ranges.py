@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import as_col
@@ -30,6 +30,13 @@ def ipv4_to_long(col: Column | str) -> Column:
     return F.when(ok, value)
 
 
+def ranges_overlap(bounds: DataFrame) -> bool:
+    """True when any two ranges of a (proven small) ``_lo``/``_hi`` table overlap."""
+    before = Window.orderBy("_lo", "_range_id").rowsBetween(Window.unboundedPreceding, -1)
+    marked = bounds.select("_lo", F.max("_hi").over(before).alias("_prev_hi"))
+    return marked.where(F.col("_lo") <= F.col("_prev_hi")).limit(1).count() > 0
+
+
 def attach_ip_range(
     df: DataFrame,
     ip: str,
@@ -38,24 +45,30 @@ def attach_ip_range(
     start: str = "start_ip",
     end: str = "end_ip",
     range_id: str = "range_id",
+    record_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left-join each row of ``df`` to the range containing its ``ip`` (inclusive).
 
     Adds columns ``keep`` from the range and ``range_id`` (NULL when none matches
-    or ``ip`` is not IPv4). Rows may repeat when ranges overlap; callers that need
-    one row per record pick one by ``range_id``.
+    or ``ip`` is not IPv4). Should ranges overlap, an address matches several; with
+    ``record_key`` only the lowest ``range_id`` per record is kept (a window that is
+    planned only when the range table really overlaps).
     """
-    r = (ranges
-         .select(F.col(range_id).alias("_range_id"), *[F.col(k).alias(f"_r_{k}") for k in keep],
-                 ipv4_to_long(start).alias("_lo"), ipv4_to_long(end).alias("_hi"))
-         .where(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi")))
-         .withColumn("_block", F.explode(F.sequence(F.shiftright("_lo", 16), F.shiftright("_hi", 16)))))
-    r = broadcast_if_small(r)
+    bounds = (ranges
+              .select(F.col(range_id).alias("_range_id"), *[F.col(k).alias(f"_r_{k}") for k in keep],
+                      ipv4_to_long(start).alias("_lo"), ipv4_to_long(end).alias("_hi"))
+              .where(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi"))))
+    r = broadcast_if_small(
+        bounds.withColumn("_block", F.explode(F.sequence(F.shiftright("_lo", 16), F.shiftright("_hi", 16)))))
     d = df.withColumn("_ip", ipv4_to_long(ip)).withColumn("_block", F.shiftright("_ip", 16))
     cond = (d["_block"] == r["_block"]) & (d["_ip"] >= r["_lo"]) & (d["_ip"] <= r["_hi"])
     joined = d.join(r, cond, "left")
-    return joined.select(
+    out = joined.select(
         *[d[c] for c in df.columns],
         *[F.col(f"_r_{k}").alias(k) for k in keep],
         F.col("_range_id").alias(range_id),
     )
+    if record_key and ranges_overlap(bounds):
+        out = out.withColumn("_lowest", F.min(range_id).over(Window.partitionBy(*record_key)))
+        out = out.where(F.col(range_id).isNull() | (F.col(range_id) == F.col("_lowest"))).drop("_lowest")
+    return out

@@ -18,6 +18,7 @@ from logweave.functions.text import digits_to_long, piece, split_all, split_drop
 from logweave.functions.timefmt import parse_access_time, render
 from logweave.operators.ordering import top_k, top_n_per_group
 from logweave.operators.ranges import attach_ip_range
+from logweave.operators.relational import accepted, rejected
 from logweave.operators.sizing import broadcast_if_small
 from logweave.sources import files
 from logweave.sources.tables import LINE_SCHEMA, distinct_records, load
@@ -45,35 +46,36 @@ def parse_access_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     3 + 4 bracketed local time with offset, 9 bytes sent, 11 quoted URL. A raw
     space inside the request shifts later fields; such lines are taken as they come.
     """
-    p = split_all("line", " ")
-    ts = parse_access_time(F.concat_ws(" ", piece(p, 3), piece(p, 4)))
-    traffic = digits_to_long(piece(p, 9))
-    error = (F.when(F.size(p) < 12, F.lit("fewer than 12 fields"))
-             .when(ts.isNull(), F.lit("bad time"))
-             .when(traffic.isNull(), F.lit("bad traffic")))
-    return lines.select(
-        "offset", "line",
-        render(ts, TIME_FMT, zone).alias("time"),
-        F.regexp_replace(piece(p, 11), '"', "").alias("url"),
-        traffic.alias("traffic"),
-        piece(p, 0).alias("ip"),
-        error.alias("error"),
-    )
-
-
-def content_of_url(url: str = "url", prefix: str = SITE_PREFIX) -> tuple:
-    """(cms_type, cms_id, error) of a site URL ``<prefix><type>/<id>[/...]``.
-
-    URLs off the site, or with fewer than two path pieces, give ('', 0); a second
-    piece that is not all digits within bigint is an error.
-    """
+    split = lines.select("offset", "line", split_all("line", " ").alias("_p"))
+    fields = split.select(
+        "offset", "line", F.size("_p").alias("_n"), piece(F.col("_p"), 0).alias("ip"),
+        F.concat_ws(" ", piece(F.col("_p"), 3), piece(F.col("_p"), 4)).alias("_t"),
+        piece(F.col("_p"), 9).alias("_traffic"), piece(F.col("_p"), 11).alias("_url"))
+    typed = fields.select(
+        "offset", "line", "_n", "ip", parse_access_time(F.col("_t")).alias("_ts"),
+        digits_to_long(F.col("_traffic")).alias("traffic"), F.regexp_replace("_url", '"', "").alias("url"))
+    error = (F.when(F.col("_n") < 12, F.lit("fewer than 12 fields"))
+             .when(F.col("_ts").isNull(), F.lit("bad time"))
+             .when(F.col("traffic").isNull(), F.lit("bad traffic")))
+    return typed.select("offset", "line", render("_ts", TIME_FMT, zone).alias("time"), "url", "traffic", "ip",
+                        error.alias("error"))
+
+
+def cms_pieces(url: str = "url", prefix: str = SITE_PREFIX) -> F.Column:
+    """'/'-pieces of the URL path after the site prefix (trailing empty pieces
+    dropped); no pieces for URLs off the site."""
     u = F.col(url)
     rest = F.when(u.startswith(prefix), F.substring(u, len(prefix) + 1, 1 << 30)).otherwise(F.lit(""))
-    pieces = split_drop_trailing(rest, "/")
-    short = F.size(pieces) < 2
-    cms_id_text = piece(pieces, 1)
-    cms_id = digits_to_long(cms_id_text)
-    cms_type = F.when(short, F.lit("")).otherwise(piece(pieces, 0))
+    return split_drop_trailing(rest, "/")
+
+
+def content_of_url(pieces: str = "_cms") -> tuple:
+    """(cms_type, cms_id, error) from the URL pieces: fewer than two pieces give
+    ('', 0); a second piece that is not all digits within bigint is an error."""
+    p = F.col(pieces)
+    short = F.size(p) < 2
+    cms_id = digits_to_long(piece(p, 1))
+    cms_type = F.when(short, F.lit("")).otherwise(piece(p, 0))
     cms_id = F.when(short, F.lit(0).cast("long")).otherwise(cms_id)
     error = F.when(~short & cms_id.isNull(), F.lit("bad content id"))
     return cms_type, cms_id, error
@@ -83,40 +85,37 @@ def content_of_url(url: str = "url", prefix: str = SITE_PREFIX) -> tuple:
 
 def access_records(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Valid access records (one per offset) with columns FORMAT_COLUMNS."""
-    parsed = parse_access_lines(lines, zone).where(F.col("error").isNull())
+    parsed = accepted(parse_access_lines(lines, zone))
     return distinct_records(parsed.select(*FORMAT_COLUMNS))
 
 
 def access_rejects(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Rejected access lines: offset, line, reason (one per offset)."""
-    parsed = parse_access_lines(lines, zone).where(F.col("error").isNotNull())
+    parsed = rejected(parse_access_lines(lines, zone))
     return distinct_records(parsed.select("offset", "line", F.col("error").alias("reason")))
 
 
 def _clean_with_errors(lines: DataFrame, ranges: DataFrame, zone: str) -> DataFrame:
     parsed = parse_access_lines(lines, zone)
-    cms_type, cms_id, cms_error = content_of_url("url")
-    typed = parsed.select(
+    cms_type, cms_id, cms_error = content_of_url("_cms")
+    with_pieces = parsed.withColumn("_cms", cms_pieces("url"))
+    typed = with_pieces.select(
         "offset", "line", "url", cms_type.alias("cms_type"), cms_id.alias("cms_id"), "traffic", "ip", "time",
         F.coalesce(F.col("error"), cms_error).alias("error"))
-    located = attach_ip_range(typed, "ip", ranges, keep=["city"])
-    # One shuffle on offset removes replayed copies and, should ranges overlap,
-    # keeps the lowest range id, so a record never multiplies.
-    rank_key = F.coalesce(F.col("range_id"), F.lit(1 << 62).cast("long"))
-    fields = [c for c in typed.columns if c != "offset"] + ["city"]
-    picked = located.groupBy("offset").agg(F.min_by(F.struct(*fields), rank_key).alias("r"))
-    out = picked.select("offset", "r.*")
+    located = attach_ip_range(typed, "ip", ranges, keep=["city"], record_key=["offset"])
+    # Replayed copies are identical rows, so one hash-aggregated distinct removes them.
+    out = distinct_records(located.drop("range_id"))
     return out.withColumn("day", F.concat(F.substring("time", 1, 4), F.substring("time", 6, 2),
                                           F.substring("time", 9, 2)))
 
 
 def clean_access(lines: DataFrame, ranges: DataFrame, zone: str = "UTC") -> DataFrame:
     """The clean access table: CLEAN_COLUMNS, one row per accepted record."""
-    return _clean_with_errors(lines, ranges, zone).where(F.col("error").isNull()).select(*CLEAN_COLUMNS)
+    return accepted(_clean_with_errors(lines, ranges, zone)).select(*CLEAN_COLUMNS)
 
 
 def clean_rejects(lines: DataFrame, ranges: DataFrame, zone: str = "UTC") -> DataFrame:
-    rej = _clean_with_errors(lines, ranges, zone).where(F.col("error").isNotNull())
+    rej = rejected(_clean_with_errors(lines, ranges, zone))
     return rej.select("offset", "line", F.col("error").alias("reason"))
 
 

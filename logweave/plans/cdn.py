@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.text import digits_to_long, piece, split_all
 from logweave.functions.timefmt import parse_plain_time, valid_wall_clock
 from logweave.operators.prefix import running_aggregate, running_aggregates
+from logweave.operators.relational import accepted, rejected
 from logweave.operators.sizing import broadcast_if_small
 from logweave.sources.tables import distinct_records, load
 
@@ -25,21 +26,22 @@ LATENESS_SECONDS = 10
 def parse_cdn_lines(lines: DataFrame) -> DataFrame:
     """Typed CDN records plus ``error``: tab fields vendor, country, level, UTC time,
     client ip, domain, traffic (a trailing tab is normal)."""
-    p = split_all("line", "\t")
-    time_text = piece(p, 3)
-    traffic = digits_to_long(piece(p, 6))
-    error = (F.when(F.size(p) < 7, F.lit("fewer than 7 fields"))
-             .when(~valid_wall_clock(time_text), F.lit("bad time"))
-             .when(traffic.isNull(), F.lit("bad traffic")))
-    return lines.select(
-        "offset", "arrival_ts", "line",
-        piece(p, 2).alias("level"), parse_plain_time(time_text).alias("time"),
-        piece(p, 5).alias("domain"), traffic.alias("traffic"), error.alias("error"))
+    split = lines.select("offset", "arrival_ts", "line", split_all("line", "\t").alias("_p"))
+    fields = split.select(
+        "offset", "arrival_ts", "line", F.size("_p").alias("_n"), piece(F.col("_p"), 2).alias("level"),
+        piece(F.col("_p"), 3).alias("_time"), piece(F.col("_p"), 5).alias("domain"),
+        digits_to_long(piece(F.col("_p"), 6)).alias("traffic"))
+    error = (F.when(F.col("_n") < 7, F.lit("fewer than 7 fields"))
+             .when(~valid_wall_clock("_time"), F.lit("bad time"))
+             .when(F.col("traffic").isNull(), F.lit("bad traffic")))
+    return fields.select(
+        "offset", "arrival_ts", "line", "level", parse_plain_time("_time").alias("time"), "domain", "traffic",
+        error.alias("error"))
 
 
 def parseable_records(lines: DataFrame) -> DataFrame:
     """Parseable records of any level, one per offset."""
-    parsed = parse_cdn_lines(lines).where(F.col("error").isNull())
+    parsed = accepted(parse_cdn_lines(lines))
     return distinct_records(parsed.select("offset", "arrival_ts", "level", "time", "domain", "traffic"))
 
 
@@ -49,7 +51,7 @@ def valid_e_records(lines: DataFrame, level: str = "E") -> DataFrame:
 
 
 def cdn_rejects(lines: DataFrame) -> DataFrame:
-    parsed = parse_cdn_lines(lines).where(F.col("error").isNotNull())
+    parsed = rejected(parse_cdn_lines(lines))
     return distinct_records(parsed.select("offset", "line", F.col("error").alias("reason")))
 
 

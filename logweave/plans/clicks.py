@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logweave.functions.text import digits_to_int, piece, signed_int, split_all, split_drop_trailing
 from logweave.functions.timefmt import day_key, valid_wall_clock
 from logweave.operators.ordering import top_n_per_group
+from logweave.operators.relational import accepted, rejected
 from logweave.operators.sizing import broadcast_if_small
 from logweave.sources.tables import distinct_records, load
 
@@ -27,34 +28,36 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
     referrer. A path under ``/class`` must name ``<digits>.<ext>`` as its third
     '/'-piece; other paths give course 0.
     """
-    p = split_all("line", "\t")
-    time_text = piece(p, 1)
-    status = signed_int(piece(p, 3))
-    path = piece(split_drop_trailing(piece(p, 2), " "), 1)
-    third = piece(split_drop_trailing(path, "/"), 2)
-    before_dot = F.regexp_extract(third, r"^(.*)\.[^.]*$", 1)
-    is_class = path.startswith("/class")
-    course = F.when(is_class, digits_to_int(before_dot)).otherwise(F.lit(0))
-    error = (F.when(F.size(p) < 5, F.lit("fewer than 5 fields"))
-             .when(~valid_wall_clock(time_text), F.lit("bad time"))
-             .when(status.isNull(), F.lit("bad status"))
-             .when(path.isNull(), F.lit("no path"))
-             .when(course.isNull(), F.lit("bad course id")))
-    return lines.select(
-        "offset", "arrival_ts", "line",
-        piece(p, 0).alias("ip"), time_text.alias("time"), path.alias("path"), status.alias("status"),
-        piece(p, 4).alias("referrer"), course.alias("course_id"), day_key(time_text).alias("day"),
-        error.alias("error"))
+    split = lines.select("offset", "arrival_ts", "line", split_all("line", "\t").alias("_p"))
+    fields = split.select(
+        "offset", "arrival_ts", "line", F.size("_p").alias("_n"),
+        *[piece(F.col("_p"), i).alias(name) for i, name in
+          enumerate(["ip", "time", "_request", "_status", "referrer"])])
+    with_path = fields.select(
+        "*", piece(split_drop_trailing("_request", " "), 1).alias("path"),
+        signed_int(F.col("_status")).alias("status"))
+    with_third = with_path.withColumn("_third", piece(split_drop_trailing("path", "/"), 2))
+    course = F.when(F.col("path").startswith("/class"),
+                    digits_to_int(F.regexp_extract("_third", r"^(.*)\.[^.]*$", 1))).otherwise(F.lit(0))
+    with_course = with_third.withColumn("course_id", course)
+    error = (F.when(F.col("_n") < 5, F.lit("fewer than 5 fields"))
+             .when(~valid_wall_clock("time"), F.lit("bad time"))
+             .when(F.col("status").isNull(), F.lit("bad status"))
+             .when(F.col("path").isNull(), F.lit("no path"))
+             .when(F.col("course_id").isNull(), F.lit("bad course id")))
+    return with_course.select(
+        "offset", "arrival_ts", "line", "ip", "time", "path", "status", "referrer", "course_id",
+        day_key("time").alias("day"), error.alias("error"))
 
 
 def valid_clicks(lines: DataFrame) -> DataFrame:
     """Valid records with a course id other than 0, one per offset."""
-    parsed = parse_click_lines(lines).where(F.col("error").isNull() & (F.col("course_id") != 0))
+    parsed = accepted(parse_click_lines(lines)).where(F.col("course_id") != 0)
     return distinct_records(parsed.select(*CLICK_COLUMNS))
 
 
 def click_rejects(lines: DataFrame) -> DataFrame:
-    parsed = parse_click_lines(lines).where(F.col("error").isNotNull())
+    parsed = rejected(parse_click_lines(lines))
     return distinct_records(parsed.select("offset", "line", F.col("error").alias("reason")))
 
 

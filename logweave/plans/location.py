@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import piece, split_all
 from logweave.functions.timefmt import parse_bracket_time
+from logweave.operators.relational import accepted, rejected
 from logweave.sources.tables import distinct_records, load
 
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -15,30 +16,33 @@ DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def parse_location_lines(lines: DataFrame) -> DataFrame:
     """Tab fields: phone (dropped), ``longitude,latitude``, ``[yyyy-MM-dd HH:mm:ss]``
     (UTC). Adds ``error`` (NULL when valid)."""
-    p = split_all("line", "\t")
-    coords = split_all(piece(p, 1), ",")
-    lng_text = F.trim(piece(coords, 0))
-    lat_text = F.trim(piece(coords, 1))
-    ts = parse_bracket_time(piece(p, 2))
-    error = (F.when(F.size(p) < 3, F.lit("fewer than 3 fields"))
-             .when(F.size(coords) != 2, F.lit("coordinates need exactly two parts"))
-             .when(~lng_text.rlike(DECIMAL_RE) | ~lat_text.rlike(DECIMAL_RE), F.lit("bad coordinate"))
-             .when(ts.isNull(), F.lit("bad time")))
-    return lines.select(
-        "offset", "arrival_ts", "line", ts.alias("time"),
-        lng_text.alias("lng_text"), lat_text.alias("lat_text"),
-        lng_text.try_cast("double").alias("longitude"), lat_text.try_cast("double").alias("latitude"),
+    split = lines.select("offset", "arrival_ts", "line", split_all("line", "\t").alias("_p"))
+    fields = split.select(
+        "offset", "arrival_ts", "line", F.size("_p").alias("_n"),
+        split_all(piece(F.col("_p"), 1), ",").alias("_c"), piece(F.col("_p"), 2).alias("_time"))
+    typed = fields.select(
+        "offset", "arrival_ts", "line", "_n", F.size("_c").alias("_nc"),
+        F.trim(piece(F.col("_c"), 0)).alias("lng_text"), F.trim(piece(F.col("_c"), 1)).alias("lat_text"),
+        parse_bracket_time("_time").alias("time"))
+    error = (F.when(F.col("_n") < 3, F.lit("fewer than 3 fields"))
+             .when(F.col("_nc") != 2, F.lit("coordinates need exactly two parts"))
+             .when(~F.col("lng_text").rlike(DECIMAL_RE) | ~F.col("lat_text").rlike(DECIMAL_RE),
+                   F.lit("bad coordinate"))
+             .when(F.col("time").isNull(), F.lit("bad time")))
+    return typed.select(
+        "offset", "arrival_ts", "line", "time", "lng_text", "lat_text",
+        F.col("lng_text").try_cast("double").alias("longitude"), F.col("lat_text").try_cast("double").alias("latitude"),
         error.alias("error"))
 
 
 def valid_pings(lines: DataFrame) -> DataFrame:
-    parsed = parse_location_lines(lines).where(F.col("error").isNull())
+    parsed = accepted(parse_location_lines(lines))
     return distinct_records(parsed.select("offset", "arrival_ts", "time", "lng_text", "lat_text",
                                           "longitude", "latitude"))
 
 
 def ping_rejects(lines: DataFrame) -> DataFrame:
-    parsed = parse_location_lines(lines).where(F.col("error").isNotNull())
+    parsed = rejected(parse_location_lines(lines))
     return distinct_records(parsed.select("offset", "line", F.col("error").alias("reason")))
 
 

@@ -21,8 +21,11 @@ def words_of_text(text: Column | str) -> Column:
 
 
 def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
-    """(word, count) over all texts."""
-    words = texts.select(F.explode(words_of_text(text)).alias("word"))
+    """(word, count) over all texts. Lines and then words are exploded with two
+    generators, which stay in generated code (a lambda over the line array would
+    be interpreted row by row)."""
+    lines = texts.select(F.explode(lines_of(text)).alias("line"))
+    words = lines.select(F.explode(split_drop_trailing("line", " ")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

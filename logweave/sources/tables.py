@@ -149,10 +149,13 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def distinct_records(lines: DataFrame) -> DataFrame:
-    """One row per ``offset``: replayed deliveries are exact copies, so keeping any
-    one of them is exact. Shuffles on ``offset`` only (unique per record, no skew)."""
-    return lines.dropDuplicates(["offset"])
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per ``offset``. Replayed deliveries are exact copies (same offset,
+    arrival time and line), and so is anything derived from them, so a plain
+    ``distinct`` over the projected columns is exact. It plans as a hash aggregate
+    with map-side combining; ``dropDuplicates(["offset"])`` would keep the other
+    columns with ``first()``, which forces a sort-based aggregate."""
+    return records.distinct()
 
 
 def timestamp_from_seconds(col: str) -> F.Column:
