@@ -77,12 +77,15 @@ def document_terms(docs: DataFrame, text: str = "text") -> Column:
 
 def tf_idf(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Per (document, term): tf, idf = ln((N + 1) / (df + 1)) and tf * idf, where N
-    counts all documents. Document frequencies come from one aggregation per term
-    and are joined back on the term (adaptive skew splitting covers hot terms)."""
-    tf = docs.select(id_col, F.explode(document_terms(docs, text)).alias("term")).groupBy(id_col, "term").agg(
-        F.count(F.lit(1)).alias("tf"))
+    counts all documents.
+
+    Document frequencies are counted from the same (document, term) aggregate, so
+    the planner reuses its shuffle instead of exploding the texts twice; they are
+    joined back on the term (adaptive skew splitting covers very common terms)."""
+    terms = docs.select(id_col, F.explode(F.split(F.col(text), " ", -1)).alias("term")).where(F.col("term") != "")
+    tf = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
     idf = df.select(F.col("term").alias("_term"),
                     F.ln((n_docs + 1).cast("double") / (F.col("df") + 1)).alias("idf"))
     joined = tf.join(idf, tf["term"] == idf["_term"])
