@@ -49,9 +49,12 @@ def first_n_per_group(df: DataFrame, keys: Sequence[str], n: int, tie: Sequence[
     return top_n_per_group(df, keys, list(tie), n, rank="_pick").drop("_pick")
 
 
-def top_k(df: DataFrame, key: str, count: str, k: int = 10, rank: str = "rank") -> DataFrame:
-    """The ``k`` rows with the largest ``count``, ties by ``key`` ascending, ranked 1..k."""
-    return first_n(df, k, [F.col(count).desc(), F.col(key).asc()], pos=rank)
+def top_k(df: DataFrame, key: str, count: str, k: int = 10, rank: str = "rank", distinct: bool = False) -> DataFrame:
+    """The ``k`` rows with the largest ``count``, ties by ``key`` ascending, ranked 1..k.
+    ``distinct`` first collapses identical (key, count) pairs, for inputs that are
+    already counted pairs rather than events."""
+    rows = df.select(key, count).distinct() if distinct else df
+    return first_n(rows, k, [F.col(count).desc(), F.col(key).asc()], pos=rank)
 
 
 def global_sort(df: DataFrame, key: str, partitions: int, shard: str = "shard") -> DataFrame:

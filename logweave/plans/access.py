@@ -20,6 +20,7 @@ from logweave.operators.ordering import top_k, top_n_per_group
 from logweave.operators.ranges import attach_ip_range
 from logweave.operators.relational import accepted, rejected
 from logweave.operators.sizing import broadcast_if_small
+from logweave.sinks import files as files_sink
 from logweave.sources import files
 from logweave.sources.tables import LINE_SCHEMA, distinct_records, load
 
@@ -204,12 +205,9 @@ def top_videos_by_day(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     return top_videos(daily_video_views(spark, base), load(spark, base, "content_catalog"), n)
 
 
-def chart_json(top: DataFrame) -> DataFrame:
-    """One row per day: a JSON array of {name, value} in rank order."""
-    items = F.array_sort(F.collect_list(F.struct("rank", "name", F.col("times").alias("value"))))
-    return top.groupBy("day").agg(
-        F.to_json(F.transform(items, lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value"))))
-        .alias("json"))
+def chart_json(top: DataFrame, day: str) -> DataFrame:
+    """One day's ranked videos as a JSON array of {name, value} in rank order."""
+    return files_sink.chart_json(top.where(F.col("day") == day), {"name": "name", "value": "times"}, ["rank"])
 
 
 def daily_traffic_by_city(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ from logweave.functions.timefmt import day_key, valid_wall_clock
 from logweave.operators.ordering import top_n_per_group
 from logweave.operators.relational import accepted, rejected
 from logweave.operators.sizing import broadcast_if_small
+from logweave.sinks.files import chart_json
 from logweave.sources.tables import distinct_records, load
 
 CLICK_COLUMNS = ["offset", "arrival_ts", "ip", "time", "path", "status", "referrer", "course_id", "day"]
@@ -114,9 +115,7 @@ def course_click_report(spark: SparkSession, base: str, day: str = "20260301") -
 
 def report_json(report: DataFrame) -> DataFrame:
     """The report as one JSON array of {name, value}, ordered by course id."""
-    items = F.array_sort(F.collect_list(F.struct("course_id", "name", F.col("click_count").alias("value"))))
-    return report.agg(F.to_json(F.transform(
-        items, lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value")))).alias("json"))
+    return chart_json(report, {"name": "name", "value": "click_count"}, ["course_id"])
 
 
 def counter_lookup(spark: SparkSession, base: str, first_day: str = "2026-03-01",

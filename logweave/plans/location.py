@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logweave.functions.text import piece, split_all
 from logweave.functions.timefmt import parse_bracket_time
 from logweave.operators.relational import accepted, rejected
+from logweave.sinks.files import chart_json
 from logweave.sources.tables import distinct_records, load
 
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -62,9 +63,7 @@ def location_heatmap(spark: SparkSession, base: str, as_of: str | None = None) -
 
 def heatmap_json(points: DataFrame) -> DataFrame:
     """The points as one JSON array of {lng, lat, count} (a chart-sized result)."""
-    items = F.array_sort(F.collect_list(F.struct(F.col("longitude").alias("lng"), F.col("latitude").alias("lat"),
-                                                 F.col("count"))))
-    return points.agg(F.to_json(items).alias("json"))
+    return chart_json(points, {"lng": "longitude", "lat": "latitude", "count": "count"}, ["longitude", "latitude"])
 
 
 def pipe_text(pings: DataFrame) -> DataFrame:
