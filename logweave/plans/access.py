@@ -365,3 +365,25 @@ def user_agent_profile_counts(spark: SparkSession, base: str) -> DataFrame:
     """Requests per user-agent profile (browser, engine, OS, platform, mobile)."""
     prof = user_agent_profile(spark, base)
     return prof.groupBy("browser", "engine", "os", "platform", "mobile").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def publish_daily_stats(spark: SparkSession, clean_path: str, day: str, url: str, properties: dict | None = None,
+                        n: int = 3) -> None:
+    """Read one day of the stored clean table (partition-pruned) and replace that
+    day's rows in the statistics tables DAY_VIDEO_ACCESS (views), DAY_VIDEO_TRAFFIC
+    (bytes) and DAY_VIDEO_CITY_ACCESS (top ``n`` videos per city)."""
+    clean = read_clean_day(spark, clean_path, day).persist()
+    try:
+        views = video_views(clean)
+        videos = clean.where(F.col("cms_type") == "video")
+        traffic = videos.groupBy("day", "cms_id").agg(F.sum("traffic").alias("traffics"))
+        per_city = videos.groupBy("day", "city", "cms_id").agg(F.count(F.lit(1)).alias("times"))
+        top = top_n_per_group(per_city, ["day", "city"], [F.col("times").desc(), F.col("cms_id").asc()], n,
+                              rank="times_rank").select("day", "cms_id", "city", "times",
+                                                        F.col("times_rank").cast("int"))
+        for table, rows in (("DAY_VIDEO_ACCESS", views), ("DAY_VIDEO_TRAFFIC", traffic),
+                            ("DAY_VIDEO_CITY_ACCESS", top)):
+            files_sink.ensure_table(rows, url, table, properties, "day VARCHAR(8)")
+            files_sink.replace_day_rows(rows, url, table, day, properties)
+    finally:
+        clean.unpersist()

@@ -48,6 +48,15 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     writer.jdbc(url, table, properties=properties or {})
 
 
+def ensure_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                 column_types: str | None = None) -> None:
+    """Create ``table`` with ``df``'s columns when it does not exist yet (no rows written)."""
+    from logweave.streaming.sinks import jdbc_execute
+
+    if not jdbc_execute(df.sparkSession, url, f"SELECT 1 FROM {table} WHERE 1 = 0", properties):
+        write_jdbc(df.limit(0), url, table, properties, mode="append", column_types=column_types)
+
+
 def replace_day_rows(df: DataFrame, url: str, table: str, day: str, properties: dict | None = None,
                      day_column: str = "day") -> None:
     """Replace one day's rows of a statistics table: delete the day, then append."""
