@@ -268,3 +268,44 @@ def records_to_table(spark: SparkSession, lines: DataFrame, url: str, table: str
         finally:
             parsed.unpersist()
     return sinks._start(lines, checkpoint, None, None, available_now).foreachBatch(write).start()
+
+
+# ---------------------------------------------------------------- generic stream operators
+
+def batch_word_count(lines: DataFrame, out: str, checkpoint: str, sep: str = " ", trigger: str = "5 seconds",
+                     available_now: bool = False) -> StreamingQuery:
+    """Word counts of each micro-batch on its own (not cumulative), one delta folder
+    per batch id."""
+    def write(b: DataFrame, i: int) -> None:
+        from logweave.operators.relational import word_count
+
+        sinks.write_batch_delta(word_count(b, "value", sep), i, out)
+    return sinks._start(lines, checkpoint, None, trigger, available_now).foreachBatch(write).start()
+
+
+def running_count(lines: DataFrame, out: str, checkpoint: str, sep: str = " ",
+                  available_now: bool = False) -> StreamingQuery:
+    """Word counts since the start of the stream, upserted per batch (update mode)."""
+    from logweave.operators.relational import word_count
+
+    return sinks.upsert_by_key(word_count(lines, "value", sep), out, checkpoint, mode="update",
+                               available_now=available_now)
+
+
+def window_sum(events: DataFrame, time_col: str, value: str, size: str, out: str, checkpoint: str,
+               lateness: str = "0 seconds", available_now: bool = False) -> StreamingQuery:
+    """Incremental sum of ``value`` per tumbling window, emitted once the watermark
+    closes the window (``lateness`` "0 seconds" suits input already in time order)."""
+    agg = (events.withWatermark(time_col, lateness).groupBy(F.window(time_col, size).alias("w"))
+           .agg(F.sum(value).alias("total")))
+    flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
+    return sinks.stream_to_table_files(flat, out, checkpoint, available_now=available_now)
+
+
+def window_summary(events: DataFrame, time_col: str, size: str, out: str, checkpoint: str,
+                   lateness: str = "0 seconds", available_now: bool = False) -> StreamingQuery:
+    """Bounds and element count of every tumbling window."""
+    agg = (events.withWatermark(time_col, lateness).groupBy(F.window(time_col, size).alias("w"))
+           .agg(F.count(F.lit(1)).alias("records")))
+    flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
+    return sinks.stream_to_table_files(flat, out, checkpoint, available_now=available_now)

@@ -102,3 +102,52 @@ def test_records_stream_to_table(spark, base):
     back = {tuple(r) for r in spark.read.jdbc(url, "TYPED", properties=props).select("id", "type", "duration").collect()}
     assert back == {(1, "video", 30), (2, "class", None)}
     assert spark.read.parquet(f"{src}-rejects").count() == 2
+
+
+def test_line_streams_batch_and_running_counts(spark):
+    from logweave.streaming.sources import stream_lines
+    src = _tmp()
+    with open(f"{src}/a.txt", "w") as fh:
+        fh.write("a b a\nc\n")
+    with open(f"{src}/b.txt", "w") as fh:
+        fh.write("a\n")
+    out, ckpt = _tmp(), _tmp()
+    jobs.batch_word_count(stream_lines(spark, src, max_files=1), out, ckpt, available_now=True).awaitTermination()
+    per_batch = {(r.batch_id, r.word): r["count"] for r in spark.read.parquet(out).collect()}
+    assert sorted(per_batch.values()) == [1, 1, 1, 2] and len({b for b, _ in per_batch}) == 2
+    out2, ckpt2 = _tmp(), _tmp()
+    jobs.running_count(stream_lines(spark, src, max_files=1), out2, ckpt2, available_now=True).awaitTermination()
+    assert {r.word: r["count"] for r in sinks.read_upserts(spark, out2, ["word"]).collect()} == {"a": 3, "b": 1, "c": 1}
+
+
+def test_window_sum_and_summary(spark):
+    src = _tmp()
+    rows = [(t, 1) for t in (0, 1, 4, 5, 9, 12)] + [(1000, 1)]  # made-up events; the last closes all windows
+    spark.createDataFrame(rows[:-1], "s long, v long").coalesce(1).write.parquet(f"{src}/a")
+    spark.createDataFrame(rows[-1:], "s long, v long").coalesce(1).write.parquet(f"{src}/b")
+    events = (spark.readStream.schema("s long, v long").option("recursiveFileLookup", True)
+              .option("maxFilesPerTrigger", 1).parquet(src).withColumn("t", F.timestamp_seconds("s")))
+    out, ckpt = _tmp(), _tmp()
+    jobs.window_sum(events, "t", "v", "5 seconds", out, ckpt, available_now=True).awaitTermination()
+    got = {r.window_start.timestamp(): r.total for r in spark.read.parquet(out).collect()}
+    assert {k: v for k, v in got.items() if k < 1000} == {0: 3, 5: 2, 10: 1}
+    out2, ckpt2 = _tmp(), _tmp()
+    jobs.window_summary(events, "t", "5 seconds", out2, ckpt2, available_now=True).awaitTermination()
+    assert sum(r.records for r in spark.read.parquet(out2).collect() if r.window_start.timestamp() < 1000) == 6
+
+
+def test_sequence_source_repeats_per_instance(spark):
+    from logweave.streaming.sources import stream_sequence
+    seq = stream_sequence(spark, rate=10, parallelism=3)
+    q = seq.writeStream.format("memory").queryName("logweave_seq").start()
+    try:
+        import time
+        time.sleep(3)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    rows = spark.sql("SELECT value, instance FROM logweave_seq").collect()
+    by_value = {}
+    for r in rows:
+        by_value.setdefault(r.value, set()).add(r.instance)
+    assert rows and min(by_value) == 1 and all(v == {0, 1, 2} for v in by_value.values())
