@@ -2,13 +2,18 @@
 
 Parsing pairs a shape regex with ``try_to_timestamp`` so impossible dates
 (30 February) and malformed texts give NULL rather than an exception or a
-lenient roll-over. Rendering goes through ``convert_timezone`` so results do not
-depend on the session time zone.
+lenient roll-over.
+
+Spark's ``date_format`` and wall-clock parsing always use the session time zone.
+When the session zone is the zone asked for (the usual UTC case) they are used
+directly; otherwise the JSON writer and CSV reader expressions, which take an
+explicit ``timeZone`` option, do the conversion, so results never depend on how the
+session was configured (and stay exact across daylight-saving changes).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import as_col
@@ -22,20 +27,30 @@ BRACKET_TIME_RE = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\]$"
 BRACKET_TIME_FMT = "'['yyyy-MM-dd HH:mm:ss']'"
 
 
+def session_zone() -> str | None:
+    spark = SparkSession.getActiveSession()
+    return spark.conf.get("spark.sql.session.timeZone") if spark is not None else None
+
+
 def parse_strict(col: Column | str, shape: str, fmt: str, zone: str = "UTC") -> Column:
     """Instant for a text of the given shape; wall-clock texts without an offset are
     read in ``zone``. NULL for any other text or an impossible date."""
     c = as_col(col)
-    parsed = F.try_to_timestamp(c, F.lit(fmt))
-    if "Z" not in fmt:
-        # try_to_timestamp read the wall clock in the session zone; re-read it in `zone`.
-        parsed = F.to_utc_timestamp(F.from_utc_timestamp(parsed, F.current_timezone()), F.lit(zone))
+    if "Z" in fmt or session_zone() == zone:
+        parsed = F.try_to_timestamp(c, F.lit(fmt))
+    else:
+        parsed = F.from_csv(F.coalesce(c, F.lit("")), "t timestamp", {"timestampFormat": fmt, "timeZone": zone, "mode": "PERMISSIVE",
+                                               "sep": "\u0001"})["t"]
     return F.when(c.rlike(shape), parsed)
 
 
 def render(ts: Column | str, fmt: str, zone: str = "UTC") -> Column:
     """Text of instant ``ts`` as wall clock in ``zone``."""
-    return F.date_format(F.convert_timezone(None, F.lit(zone), as_col(ts)), fmt)
+    t = as_col(ts)
+    if session_zone() == zone:
+        return F.date_format(t, fmt)
+    as_json = F.to_json(F.struct(t.alias("t")), {"timestampFormat": fmt, "timeZone": zone})
+    return F.get_json_object(as_json, "$.t")
 
 
 def parse_access_time(col: Column | str) -> Column:
@@ -70,3 +85,16 @@ def compact_key(col: Column | str) -> Column:
 
 def epoch_millis(ts: Column | str) -> Column:
     return F.unix_millis(as_col(ts))
+
+
+def floor_time(ts: Column | str, seconds: int) -> Column:
+    """Start of the ``seconds``-long epoch-aligned bucket holding instant ``ts``
+    (minutes, hours, windows), independent of the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(as_col(ts)) / seconds) * seconds)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of instant ``ts`` in UTC, whatever the session time zone."""
+    if session_zone() == "UTC":
+        return F.to_date(as_col(ts))
+    return F.to_date(render(ts, "yyyy-MM-dd"), "yyyy-MM-dd")

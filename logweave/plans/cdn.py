@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import digits_to_long, piece, split_all
-from logweave.functions.timefmt import parse_plain_time, valid_wall_clock
+from logweave.functions.timefmt import floor_time, parse_plain_time, render, utc_date, valid_wall_clock
 from logweave.operators.prefix import running_aggregate, running_aggregates
 from logweave.operators.relational import accepted, rejected
 from logweave.operators.sizing import broadcast_if_small
@@ -68,7 +68,7 @@ def with_watermark(records: DataFrame, delay_seconds: int = LATENESS_SECONDS) ->
     micros = records.withColumn("_t", F.unix_micros("time"))
     scanned = running_aggregate(micros, "_t", ARRIVAL_ORDER, how="max", inclusive=False, out="_max_before")
     watermark = F.timestamp_micros(F.col("_max_before") - F.lit(delay_seconds * 1_000_000))
-    minute_end = F.date_trunc("minute", "time") + F.expr("INTERVAL 60 SECONDS")
+    minute_end = floor_time("time", 60) + F.expr("INTERVAL 60 SECONDS")
     return (scanned.withColumn("watermark", watermark)
             .withColumn("late", F.coalesce(minute_end <= F.col("watermark"), F.lit(False)))
             .drop("_t", "_max_before"))
@@ -76,7 +76,7 @@ def with_watermark(records: DataFrame, delay_seconds: int = LATENESS_SECONDS) ->
 
 def domain_minute_traffic(kept: DataFrame) -> DataFrame:
     """(time 'yyyy-MM-dd HH:mm', domain, traffics) per event-time minute and domain."""
-    minute = F.date_format(F.date_trunc("minute", "time"), "yyyy-MM-dd HH:mm")
+    minute = render(floor_time("time", 60), "yyyy-MM-dd HH:mm")
     return kept.groupBy(minute.alias("time"), "domain").agg(F.sum("traffic").alias("traffics"))
 
 
@@ -136,7 +136,7 @@ def cdn_traffic_dense_grid(spark: SparkSession, base: str, first_day: str = "202
                            last_day: str = "2026-03-07") -> DataFrame:
     """Daily traffic for every active domain and every day of the span, 0-filled."""
     records = load_valid_e(spark, base)
-    daily = records.groupBy(F.to_date("time").alias("day"), "domain").agg(F.sum("traffic").alias("t"))
+    daily = records.groupBy(utc_date("time").alias("day"), "domain").agg(F.sum("traffic").alias("t"))
     domains = records.select("domain").distinct()
     span = F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))
     grid = domains.select(F.explode(span).alias("day"), "domain")
@@ -145,7 +145,7 @@ def cdn_traffic_dense_grid(spark: SparkSession, base: str, first_day: str = "202
 
 
 def _window_start(seconds: int) -> F.Column:
-    return F.timestamp_seconds(F.floor(F.unix_seconds("time") / seconds) * seconds)
+    return floor_time("time", seconds)
 
 
 def cdn_window_traffic_sum(spark: SparkSession, base: str, seconds: int = 5) -> DataFrame:
@@ -217,7 +217,7 @@ def cdn_traffic_quantiles_approx(spark: SparkSession, base: str, accuracy: int =
     hour and domain. The quantile sketch has rank error at most 1/``accuracy`` and
     returns values that occur in the group."""
     records = load_valid_e(spark, base)
-    agg = records.groupBy(F.date_trunc("hour", "time").alias("hour_start"), "domain").agg(
+    agg = records.groupBy(floor_time("time", 3600).alias("hour_start"), "domain").agg(
         F.count(F.lit(1)).alias("records"),
         F.percentile_approx("traffic", [0.5, 0.95], accuracy).alias("q"))
     return agg.select("hour_start", "domain", "records",
@@ -226,8 +226,7 @@ def cdn_traffic_quantiles_approx(spark: SparkSession, base: str, accuracy: int =
 
 def minute_buckets(lines: DataFrame) -> DataFrame:
     """Raw records with their arrival-minute folder name ``yyyy-MM-dd--HHmm`` (UTC)."""
-    return lines.select(F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("arrival_ts")),
-                                      "yyyy-MM-dd--HHmm").alias("bucket"), "offset", "line")
+    return lines.select(render("arrival_ts", "yyyy-MM-dd--HHmm").alias("bucket"), "offset", "line")
 
 
 def cdn_minute_archive(spark: SparkSession, base: str) -> DataFrame:
@@ -238,8 +237,9 @@ def cdn_minute_archive(spark: SparkSession, base: str) -> DataFrame:
 def topic_messages(records: DataFrame) -> DataFrame:
     """Clean records as message-topic rows: a stable key (the offset) so a consumer
     can drop redeliveries, and the record as JSON."""
-    return records.select(F.col("offset").cast("string").alias("key"),
-                          F.to_json(F.struct("offset", "time", "domain", "traffic")).alias("value"))
+    return records.select(F.col("offset").cast("string").alias("key"), F.to_json(
+        F.struct("offset", "time", "domain", "traffic"),
+        {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}).alias("value"))
 
 
 def cdn_lines_to_topic(spark: SparkSession, base: str) -> DataFrame:

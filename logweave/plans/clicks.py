@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import digits_to_int, piece, signed_int, split_all, split_drop_trailing
-from logweave.functions.timefmt import day_key, valid_wall_clock
+from logweave.functions.timefmt import day_key, floor_time, valid_wall_clock
 from logweave.operators.ordering import top_n_per_group
 from logweave.operators.relational import accepted, rejected
 from logweave.operators.sizing import broadcast_if_small
@@ -144,14 +144,14 @@ def referrer_host_daily_top(spark: SparkSession, base: str, n: int = 3) -> DataF
 def click_batch_course_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per one-minute arrival batch, valid clicks per course (never cumulative)."""
     clicks = valid_clicks(load(spark, base, "click_lines"))
-    return clicks.groupBy(F.date_trunc("minute", "arrival_ts").alias("batch_start"), "course_id").agg(
+    return clicks.groupBy(floor_time("arrival_ts", 60).alias("batch_start"), "course_id").agg(
         F.count(F.lit(1)).alias("clicks"))
 
 
 def click_batch_record_counts(spark: SparkSession, base: str, seconds: int = 5) -> DataFrame:
     """Records per ``seconds``-long arrival batch, malformed ones included."""
     lines = distinct_records(load(spark, base, "click_lines").select("offset", "arrival_ts"))
-    start = F.timestamp_seconds(F.floor(F.unix_seconds("arrival_ts") / seconds) * seconds)
+    start = floor_time("arrival_ts", seconds)
     return lines.groupBy(start.alias("batch_start")).agg(F.count(F.lit(1)).alias("records"))
 
 

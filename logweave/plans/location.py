@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import piece, split_all
-from logweave.functions.timefmt import parse_bracket_time
+from logweave.functions.timefmt import parse_bracket_time, render
 from logweave.operators.relational import accepted, rejected
 from logweave.sinks.files import chart_json
 from logweave.sources.tables import distinct_records, load
@@ -68,8 +68,7 @@ def heatmap_json(points: DataFrame) -> DataFrame:
 
 def pipe_text(pings: DataFrame) -> DataFrame:
     """offset and ``time|longitude|latitude`` with the source number texts unchanged."""
-    return pings.select("offset", F.concat_ws("|", F.date_format(
-        F.convert_timezone(None, F.lit("UTC"), F.col("time")), "yyyy-MM-dd HH:mm:ss"), "lng_text", "lat_text")
+    return pings.select("offset", F.concat_ws("|", render("time", "yyyy-MM-dd HH:mm:ss"), "lng_text", "lat_text")
         .alias("text"))
 
 

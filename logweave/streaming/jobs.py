@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave.functions.timefmt import render
 from logweave.operators.ordering import top_n_per_group
 from logweave.operators.relational import accepted, rejected
 from logweave.plans import cdn, clicks, location, warehouse, words
@@ -174,8 +175,7 @@ def cdn_domain_traffic(spark: SparkSession, folder: str, out: str, checkpoint: s
     valid = accepted(parsed).where(F.col("level") == "E")
     agg = (valid.withWatermark("time", lateness)
            .groupBy(F.window("time", "1 minute").alias("w"), "domain").agg(F.sum("traffic").alias("traffics")))
-    rows = agg.select(F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("w.start")),
-                                    "yyyy-MM-dd HH:mm").alias("time"), "domain", "traffics")
+    rows = agg.select(render("w.start", "yyyy-MM-dd HH:mm").alias("time"), "domain", "traffics")
     docs = rows.select(F.concat_ws("-", "time", "domain").alias("id"), "time", "domain", "traffics")
     return sinks.upsert_by_key(docs, out, checkpoint, mode="append", available_now=available_now)
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave.functions.timefmt import render
+
 BATCH = "batch_id"
 
 
@@ -125,7 +127,7 @@ def stream_to_time_buckets(stream: DataFrame, path: str, checkpoint: str, time_c
     """Text files under one folder per time bucket (``bucket=<formatted time>``).
     Files roll by record count (Spark cannot roll by bytes) and at every trigger;
     the file sink's commit log keeps each record exactly once across restarts."""
-    out = stream.withColumn("bucket", F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col(time_col)), fmt))
+    out = stream.withColumn("bucket", render(time_col, fmt))
     text = out.select("bucket", F.concat_ws("\t", *[F.col(c).cast("string") for c in stream.columns]).alias("value"))
     writer = _start(text, checkpoint, name, trigger, available_now)
     return (writer.format("text").option("path", path).option("maxRecordsPerFile", max_records)
