@@ -98,3 +98,12 @@ def utc_date(ts: Column | str) -> Column:
     if session_zone() == "UTC":
         return F.to_date(as_col(ts))
     return F.to_date(render(ts, "yyyy-MM-dd"), "yyyy-MM-dd")
+
+
+def epoch_millis_of_text(col: Column | str, zone: str = "UTC") -> Column:
+    """Epoch milliseconds of a plain ``yyyy-MM-dd HH:mm:ss`` time, the same in
+    brackets, or whole epoch seconds; NULL for anything else."""
+    c = as_col(col)
+    seconds = F.when(c.rlike("^[0-9]{1,12}$"), c.try_cast("long"))
+    parsed = F.coalesce(parse_plain_time(c, zone), parse_bracket_time(c, zone))
+    return F.coalesce(F.unix_millis(parsed), seconds * 1000)

@@ -309,3 +309,35 @@ def window_summary(events: DataFrame, time_col: str, size: str, out: str, checkp
            .agg(F.count(F.lit(1)).alias("records")))
     flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
     return sinks.stream_to_table_files(flat, out, checkpoint, available_now=available_now)
+
+
+def count_window_stream(stream: DataFrame, key: str, value: str, order: list[str], size: int = 10,
+                        slide: int = 5) -> DataFrame:
+    """Count windows on a stream: per ``key``, every ``slide``-th record emits the sum
+    of ``value`` over its last ``size`` records. State per key is the record count
+    and the last ``size - 1`` values; rows of a micro-batch are taken in ``order``, and every batch must follow the previous ones in that order. Output:
+    key, n, ``<value>_sum`` (append mode)."""
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    out_schema = f"{key} string, n long, {value}_sum long"
+    state_schema = "n long, tail array<long>"
+
+    def step(k, batches, state):
+        n, tail = (state.get[0], list(state.get[1])) if state.exists else (0, [])
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(list(order), kind="stable")
+        keys, ns, sums = [], [], []
+        for v in rows[value].astype("int64").tolist():
+            n += 1
+            tail.append(v)
+            if len(tail) > size:
+                tail = tail[-size:]
+            if n % slide == 0:
+                keys.append(k[0])
+                ns.append(n)
+                sums.append(sum(tail))
+        state.update((n, tail[-(size - 1):] if size > 1 else []))
+        yield pd.DataFrame({key: keys, "n": ns, f"{value}_sum": sums})
+
+    return stream.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append",
+                                                      GroupStateTimeout.NoTimeout)

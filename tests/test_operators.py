@@ -203,3 +203,19 @@ def test_chart_exports(spark, base):
     assert json.loads(clicks.report_json(clicks.course_click_report(spark, base)).collect()[0].json)
     pts = json.loads(location.heatmap_json(location.location_heatmap(spark, base)).collect()[0].json)
     assert sum(p["count"] for p in pts) == location.location_heatmap(spark, base).agg(F.sum("count")).collect()[0][0]
+
+
+def test_epoch_millis_of_text(spark):
+    df = spark.createDataFrame([("2026-03-01 00:00:01",), ("[2026-03-01 00:00:01]",), ("1772323201",), ("[--]",)],
+                               "t string")
+    got = [r.m for r in df.select(timefmt.epoch_millis_of_text("t").alias("m")).collect()]
+    assert got == [1772323201000, 1772323201000, 1772323201000, None]
+
+
+def test_prepare_features(spark):
+    from logweave.plans import ml
+    rows = [("5.1", "3.5", "Iris-setosa"), ("x", "1", "Iris-setosa"), ("6.0", "2.2", "Iris-virginica"),
+            ("1", "1", "unknown")]  # made-up flower rows, one with a bad number and one unknown label
+    df = spark.createDataFrame(rows, "a string, b string, species string")
+    out = ml.prepare_features(df, ["a", "b"], "species", {"Iris-setosa": 0, "Iris-virginica": 2}).collect()
+    assert [(r.species, list(r.features)) for r in out] == [(0.0, [5.1, 3.5]), (2.0, [6.0, 2.2])]

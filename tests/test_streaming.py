@@ -151,3 +151,21 @@ def test_sequence_source_repeats_per_instance(spark):
     for r in rows:
         by_value.setdefault(r.value, set()).add(r.instance)
     assert rows and min(by_value) == 1 and all(v == {0, 1, 2} for v in by_value.values())
+
+
+def test_count_window_stream_equals_batch(spark, base):
+    from logweave.plans import cdn as cdn_plan
+    src, out, ckpt = _tmp(), _tmp(), _tmp()
+    records = cdn_plan.load_valid_e(spark, base).select("domain", "traffic", "arrival_ts", "offset")
+    ordered = records.withColumn("t", F.unix_micros("arrival_ts"))
+    cut = ordered.selectExpr("percentile_approx(t, 0.5)").collect()[0][0]
+    # test-built replay in arrival order, two deliveries
+    ordered.where(F.col("t") <= cut).write.parquet(f"{src}/a")
+    ordered.where(F.col("t") > cut).write.parquet(f"{src}/b")
+    stream = (spark.readStream.schema(ordered.schema).option("recursiveFileLookup", True)
+              .option("maxFilesPerTrigger", 64).parquet(src))
+    q = (jobs.count_window_stream(stream, "domain", "traffic", ["t", "offset"]).writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    assert _rows(got.select("domain", "n", "traffic_sum")) == _rows(cdn_plan.cdn_count_window_traffic(spark, base))
