@@ -205,6 +205,16 @@ def top_videos_by_day(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     return top_videos(daily_video_views(spark, base), load(spark, base, "content_catalog"), n)
 
 
+def top_videos_for_day(spark: SparkSession, lines_path: str, ranges_path: str, catalog_path: str, day: str,
+                       n: int = 5) -> DataFrame:
+    """The whole chain from raw access lines for one day: parse, clean, count,
+    rank, name, and the chart JSON of {name, value} in rank order."""
+    lines = files.read_parquet_tree(spark, lines_path, LINE_SCHEMA)
+    clean = clean_access(lines, spark.read.parquet(ranges_path))
+    top = top_videos(video_views(clean, day), spark.read.parquet(catalog_path), n)
+    return chart_json(top, day)
+
+
 def chart_json(top: DataFrame, day: str) -> DataFrame:
     """One day's ranked videos as a JSON array of {name, value} in rank order."""
     return files_sink.chart_json(top.where(F.col("day") == day), {"name": "name", "value": "times"}, ["rank"])
