@@ -104,20 +104,20 @@ def _clean_with_errors(lines: DataFrame, ranges: DataFrame, zone: str) -> DataFr
         "offset", "line", "url", cms_type.alias("cms_type"), cms_id.alias("cms_id"), "traffic", "ip", "time",
         F.coalesce(F.col("error"), cms_error).alias("error"))
     located = attach_ip_range(typed, "ip", ranges, keep=["city"], record_key=["offset"])
-    # Replayed copies are identical rows, so one hash-aggregated distinct removes them.
-    out = distinct_records(located.drop("range_id"))
-    return out.withColumn("day", F.concat(F.substring("time", 1, 4), F.substring("time", 6, 2),
-                                          F.substring("time", 9, 2)))
+    return located.drop("range_id").withColumn(
+        "day", F.concat(F.substring("time", 1, 4), F.substring("time", 6, 2), F.substring("time", 9, 2)))
 
 
 def clean_access(lines: DataFrame, ranges: DataFrame, zone: str = "UTC") -> DataFrame:
-    """The clean access table: CLEAN_COLUMNS, one row per accepted record."""
-    return accepted(_clean_with_errors(lines, ranges, zone)).select(*CLEAN_COLUMNS)
+    """The clean access table: CLEAN_COLUMNS, one row per accepted record. Replayed
+    copies are identical rows, so one hash-aggregated distinct over the output
+    columns (the raw line is not among them) removes them."""
+    return distinct_records(accepted(_clean_with_errors(lines, ranges, zone)).select(*CLEAN_COLUMNS))
 
 
 def clean_rejects(lines: DataFrame, ranges: DataFrame, zone: str = "UTC") -> DataFrame:
     rej = rejected(_clean_with_errors(lines, ranges, zone))
-    return rej.select("offset", "line", F.col("error").alias("reason"))
+    return distinct_records(rej.select("offset", "line", F.col("error").alias("reason")))
 
 
 def load_clean(spark: SparkSession, base: str, zone: str = "UTC") -> DataFrame:
@@ -240,10 +240,8 @@ def daily_unique_ips_approx(spark: SparkSession, base: str, rsd: float = 0.01) -
 
 def top_ips(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` IPs with the most requests (text before the first space)."""
-    lines = distinct_records(load(spark, base, "access_lines").select("offset", "line"))
-    ip = F.substring_index(F.col("line"), " ", 1)
-    counts = lines.select(ip.alias("ip")).where(F.col("ip") != "").groupBy("ip").agg(
-        F.count(F.lit(1)).alias("requests"))
+    ips = load(spark, base, "access_lines").select("offset", F.substring_index("line", " ", 1).alias("ip"))
+    counts = distinct_records(ips).where(F.col("ip") != "").groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
     return top_k(counts, "ip", "requests", k).select(F.col("rank").cast("int"), "ip", "requests")
 
 
