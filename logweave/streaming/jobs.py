@@ -341,3 +341,18 @@ def count_window_stream(stream: DataFrame, key: str, value: str, order: list[str
 
     return stream.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append",
                                                       GroupStateTimeout.NoTimeout)
+
+
+def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the running word count over the documents under ``base`` as a stream (it
+    processes what is there and stops) and return the final totals per word.
+    Table and checkpoint live in a fresh folder under the session's checkpoint
+    folder."""
+    import uuid
+
+    from logweave.session import ensure_checkpoint_dir
+
+    run = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/running_word_count/{uuid.uuid4().hex}"
+    running_word_count(spark, base, f"{run}/table", f"{run}/checkpoint", glob="documents.parquet",
+                       available_now=True).awaitTermination()
+    return sinks.read_upserts(spark, f"{run}/table", ["word"])
