@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import as_col
-from logweave.operators.sizing import broadcast_if_small
+from logweave.operators.sizing import broadcast_if_small, row_count_at_most
+
+# Range tables up to this many rows are checked for overlaps in one ordered pass.
+MAX_CHECKED_RANGES = 1_000_000
 
 IPV4_RE = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
 
@@ -31,7 +34,8 @@ def ipv4_to_long(col: Column | str) -> Column:
 
 
 def ranges_overlap(bounds: DataFrame) -> bool:
-    """True when any two ranges of a (proven small) ``_lo``/``_hi`` table overlap."""
+    """True when any two ranges of a ``_lo``/``_hi`` table overlap. The ordered pass
+    runs in one task, so callers prove the table small first."""
     before = Window.orderBy("_lo", "_range_id").rowsBetween(Window.unboundedPreceding, -1)
     marked = bounds.select("_lo", F.max("_hi").over(before).alias("_prev_hi"))
     return marked.where(F.col("_lo") <= F.col("_prev_hi")).limit(1).count() > 0
@@ -51,8 +55,8 @@ def attach_ip_range(
 
     Adds columns ``keep`` from the range and ``range_id`` (NULL when none matches
     or ``ip`` is not IPv4). Should ranges overlap, an address matches several; with
-    ``record_key`` only the lowest ``range_id`` per record is kept (a window that is
-    planned only when the range table really overlaps).
+    ``record_key`` only the lowest ``range_id`` per record is kept (a window per
+    record, planned only when the range table overlaps or is too large to check).
     """
     bounds = (ranges
               .select(F.col(range_id).alias("_range_id"), *[F.col(k).alias(f"_r_{k}") for k in keep],
@@ -68,7 +72,7 @@ def attach_ip_range(
         *[F.col(f"_r_{k}").alias(k) for k in keep],
         F.col("_range_id").alias(range_id),
     )
-    if record_key and ranges_overlap(bounds):
+    if record_key and (not row_count_at_most(bounds, MAX_CHECKED_RANGES) or ranges_overlap(bounds)):
         out = out.withColumn("_lowest", F.min(range_id).over(Window.partitionBy(*record_key)))
         out = out.where(F.col(range_id).isNull() | (F.col(range_id) == F.col("_lowest"))).drop("_lowest")
     return out
