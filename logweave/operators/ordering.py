@@ -57,15 +57,29 @@ def top_k(df: DataFrame, key: str, count: str, k: int = 10, rank: str = "rank",
     return first_n(rows, k, [F.col(count).desc(), F.col(key).asc()], pos=rank)
 
 
-def global_sort(df: DataFrame, key: str, partitions: int, shard: str = "shard") -> DataFrame:
-    """Range-partition on ``key`` into ``partitions`` ordered shards, each sorted.
-
-    Boundaries come from sampling, so shards are balanced. ``shard`` holds the
-    partition index: every key in shard ``i`` is below every key in shard ``i + 1``.
+def global_sort(df: DataFrame, key: str, partitions: int, shard: str = "shard",
+                sample_per_shard: int = 2000) -> DataFrame:
+    """Split rows into ``partitions`` ordered shards by string ``key`` and sort each.
+
+    Boundaries are quantiles of a sample chosen by a hash of the key, so the same
+    input always gives the same shards (a sampling range partitioner may not). The
+    sample holds about ``partitions * sample_per_shard`` keys whatever the input
+    size. Keys compare as UTF-8 bytes, like Spark strings; every key in shard ``i``
+    is below every key in shard ``i + 1``.
     """
-    return (df.repartitionByRange(partitions, key)
-            .sortWithinPartitions(key)
-            .withColumn(shard, F.spark_partition_id()))
+    total = df.count()
+    want = partitions * sample_per_shard
+    keep = 1.0 if total <= want else want / total
+    picked = df.select(key).where(
+        F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < F.lit(int(keep * 1_000_000) or 1))
+    sample = sorted({r[0] for r in picked.collect() if r[0] is not None}, key=lambda k: k.encode("utf-8"))
+    bounds = [sample[(i * len(sample)) // partitions] for i in range(1, partitions)] if sample else []
+    bounds = sorted(set(bounds), key=lambda k: k.encode("utf-8"))
+    expr = F.lit(len(bounds))
+    for i in reversed(range(len(bounds))):
+        expr = F.when(F.col(key) < F.lit(bounds[i]), F.lit(i)).otherwise(expr)
+    tagged = df.withColumn(shard, expr.cast("int"))
+    return tagged.repartitionByRange(partitions, shard).sortWithinPartitions(key)
 
 
 def secondary_sort(df: DataFrame, first: str, second: str, partitions: int | None = None) -> DataFrame:

@@ -62,3 +62,9 @@ def test_record_parsing(spark):
     assert got["1,video,30"] == (1, "video", 30, True)
     assert got["2,class,"] == (2, "class", None, True)
     assert not got["x,video,1"][3] and not got["3,a,b,c"][3] and not got["4,video,1.5"][3]
+
+
+def test_global_sort_is_repeatable(spark, base):
+    a = {(r.word, r.shard) for r in words.global_sort_words(spark, base).collect()}
+    b = {(r.word, r.shard) for r in words.global_sort_words(spark, base).collect()}
+    assert a == b and {s for _, s in a} == {0, 1, 2, 3}
