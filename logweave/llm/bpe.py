@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -91,11 +92,14 @@ class BpeCodec:
         for token, i in vocab.items():
             self.automaton.add_word(token, (len(token), i))
         self.automaton.make_automaton()
+        self.edges = Remembered(self.edge, 200_000)
         self.neighbours = Remembered(self.can_follow, 1_000_000)
+        self.word_ids = Remembered(self.encode_word, 400_000)
 
-    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
-        """The pieces that ever stood at one edge of ``token`` while it was merged (side 0: left,
-        1: right), each with the rank of the merge that swallowed it."""
+    def edge(self, place: tuple[int, int]) -> list[tuple[int, int]]:
+        """The pieces that ever stood at one edge of a token while it was merged (side 0: left, 1: right),
+        each with the rank of the merge that swallowed it."""
+        token, side = place
         edge, swallowed = [(token, NEVER)], NEVER
         while token in self.parts:
             swallowed = self.parts[token][2]
@@ -108,12 +112,16 @@ class BpeCodec:
         edge pieces has a merge that comes before either piece was swallowed. Of equal merges the
         leftmost goes first, so a tie is lost by the left token's piece and won by the right one's."""
         left, right = pair
-        return not any(
-            (rank := self.rank.get((a, b), NEVER)) < left_until and rank <= right_until and rank < NEVER
-            for a, left_until in self._edge(left, 1) for b, right_until in self._edge(right, 0))
-
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one pre-tokenized word."""
+        before_border, behind_border = self.edges[left, 1], self.edges[right, 0]
+        for a, left_until in before_border:
+            for b, right_until in behind_border:
+                rank = self.rank.get((a, b))
+                if rank is not None and rank < left_until and rank <= right_until:
+                    return False
+        return True
+
+    def encode_word(self, word: str) -> tuple[int, ...]:
+        """Ids of one pre-tokenized word, as a tuple, which garbage collection needn't walk through when remembered."""
         word += self.word_end
         last, length_of, neighbours = [-1] * (len(word) + 1), [0] * (len(word) + 1), self.neighbours
         for end, (length, token) in self.automaton.iter(word):
@@ -125,13 +133,13 @@ class BpeCodec:
         while at > 0:
             ids.append(last[at])
             at -= length_of[at]
-        return ids[::-1]
+        return tuple(ids[::-1])
 
     def encode_chunk(self, chunk: str) -> list[int]:
         """Ids of a stretch of text without white space."""
         if self.special_split and "<" in chunk and len(parts := self.special_split.split(chunk)) > 1:
             return [i for p in parts if p for i in ([self.special[p]] if p in self.special else self.encode_chunk(p))]
-        return [i for word in self.words(chunk) for i in self.encode_word(word)]
+        return [i for word in self.words(chunk) for i in self.word_ids[word]]
 
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk, normalized and spelled in the byte alphabet. Latin letters take a short
@@ -161,10 +169,14 @@ def codec(spec: str) -> BpeCodec:
     return BpeCodec(spec)
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=2)
 def _id_bytes(spec: str) -> Remembered:
     bpe = codec(spec)
-    return Remembered(lambda chunk: np.array(bpe.encode_chunk(chunk), "<u4").tobytes(), 900_000)
+    return Remembered(lambda chunk: pack_ids(bpe.encode_chunk(chunk)), 900_000)
 
 
 def token_bytes(spec: str, text: str | None) -> bytes:
