@@ -47,18 +47,19 @@ def parse_access_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     3 + 4 bracketed local time with offset, 9 bytes sent, 11 quoted URL. A raw
     space inside the request shifts later fields; such lines are taken as they come.
     """
-    split = lines.select("offset", "line", split_all("line", " ").alias("_p"))
+    kept = [c for c in ("offset", "arrival_ts", "line") if c in lines.columns]
+    split = lines.select(*kept, split_all("line", " ").alias("_p"))
     fields = split.select(
-        "offset", "line", F.size("_p").alias("_n"), piece(F.col("_p"), 0).alias("ip"),
+        *kept, F.size("_p").alias("_n"), piece(F.col("_p"), 0).alias("ip"),
         F.concat_ws(" ", piece(F.col("_p"), 3), piece(F.col("_p"), 4)).alias("_t"),
         piece(F.col("_p"), 9).alias("_traffic"), piece(F.col("_p"), 11).alias("_url"))
     typed = fields.select(
-        "offset", "line", "_n", "ip", parse_access_time(F.col("_t")).alias("_ts"),
+        *kept, "_n", "ip", parse_access_time(F.col("_t")).alias("_ts"),
         digits_to_long(F.col("_traffic")).alias("traffic"), F.regexp_replace("_url", '"', "").alias("url"))
     error = (F.when(F.col("_n") < 12, F.lit("fewer than 12 fields"))
              .when(F.col("_ts").isNull(), F.lit("bad time"))
              .when(F.col("traffic").isNull(), F.lit("bad traffic")))
-    return typed.select("offset", "line", render("_ts", TIME_FMT, zone).alias("time"), "url", "traffic", "ip",
+    return typed.select(*kept, render("_ts", TIME_FMT, zone).alias("time"), "url", "traffic", "ip",
                         error.alias("error"))
 
 

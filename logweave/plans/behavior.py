@@ -7,7 +7,7 @@ runs the window jobs on a stream with a watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.ordering import top_n_per_group
@@ -132,3 +132,77 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY ts, item_id, be
        ts, item_id, behavior
 FROM user_behavior
 """
+
+
+# ---------------------------------------------------------------- visits and purchases
+
+def sessions(events: DataFrame, gap: int = 1800) -> DataFrame:
+    """Visits of every user: a new one starts more than ``gap`` seconds after the user's previous event.
+
+    Equal (user, second, item) rows are counted before the window, so that a user's partition holds at most
+    the items of each second, however often events repeat."""
+    counted = events.groupBy("user_id", "ts", "item_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("behavior") == "pv").alias("views"),
+        F.count_if(F.col("behavior") == "buy").alias("purchases"))
+    in_time = Window.partitionBy("user_id").orderBy("ts", "item_id")
+    starts = (F.col("ts") - F.lag("ts").over(in_time) > gap) | F.lag("ts").over(in_time).isNull()
+    numbered = counted.withColumn("_starts", starts.cast("long")).withColumn(
+        "session_no", F.sum("_starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "session_no").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("events").alias("events"),
+        F.count_distinct("item_id").alias("items"), F.sum("views").alias("views"), F.sum("purchases").alias("purchases"))
+
+
+def user_sessions(spark: SparkSession, base: str, gap: int = 1800) -> DataFrame:
+    """Every user's visits, separated by more than ``gap`` idle seconds, with what happened in each."""
+    return sessions(load(spark, base, "user_behavior"), gap)
+
+
+def buyer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """For users grouped by the UTC day of their first purchase, how many buy again on each later day."""
+    buys = load(spark, base, "user_behavior").where(F.col("behavior") == "buy")
+    days = buys.select("user_id", F.floor(F.col("ts") / 86_400).cast("int").alias("day")).distinct()
+    first = days.withColumn("first", F.min("day").over(Window.partitionBy("user_id")))
+    counts = first.groupBy("first", (F.col("day") - F.col("first")).alias("day_offset")).agg(F.count(F.lit(1)).alias("buyers"))
+    # Everyone buys on their first day, so the largest count is the group's size.
+    size = F.max("buyers").over(Window.partitionBy("first"))
+    return counts.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("first")).alias("first_day"), "day_offset",
+                         size.alias("new_buyers"), "buyers", (F.col("buyers") / size).alias("share"))
+
+
+def items_bought_together(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """For every bought item the ``n`` other items that most of its buyers bought too. Each pair of a user's
+    items is counted once and then seen from both sides."""
+    buys = load(spark, base, "user_behavior").where(F.col("behavior") == "buy").select("user_id", "item_id").distinct()
+    buyers = buys.groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers"))
+    pairs = (buys.join(buys.withColumnRenamed("item_id", "other_item_id"), "user_id").where("item_id < other_item_id")
+             .groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("buyers_both")))
+    both = pairs.union(pairs.select("other_item_id", "item_id", "buyers_both"))
+    best = top_n_per_group(both, ["item_id"], [F.col("buyers_both").desc(), F.col("other_item_id").asc()], n)
+    return best.join(buyers, "item_id").select(
+        "item_id", F.col("rank").cast("int").alias("rank"), "other_item_id", "buyers_both", (F.col("buyers_both") / F.col("buyers")).alias("share"))
+
+
+USER_SESSIONS_SQL = """
+WITH marked AS (SELECT *, coalesce(ts - lag(ts) OVER w > 1800, true) AS starts FROM user_behavior WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING)::BIGINT AS session_no FROM marked)
+SELECT user_id, session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS events, count(DISTINCT item_id) AS items,
+       count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'buy') AS purchases
+FROM numbered GROUP BY 1, 2
+"""
+
+BUYER_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS d FROM user_behavior WHERE behavior = 'buy'),
+firsts AS (SELECT user_id, min(d) AS first_day FROM days GROUP BY 1),
+sizes AS (SELECT first_day, count(*) AS new_buyers FROM firsts GROUP BY 1)
+SELECT first_day, (d - first_day)::INT AS day_offset, any_value(new_buyers) AS new_buyers, count(*) AS buyers, count(*) / any_value(new_buyers) AS share
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY 1, 2
+"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE behavior = 'buy'),
+n AS (SELECT item_id, count(*) AS buyers FROM b GROUP BY 1),
+p AS (SELECT x.item_id, y.item_id AS other_item_id, count(*) AS buyers_both FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY 1, 2)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY buyers_both DESC, other_item_id)::INT AS rank, other_item_id, buyers_both, buyers_both / buyers AS share
+FROM p JOIN n USING (item_id) QUALIFY rank <= 5
+"""

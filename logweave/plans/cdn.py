@@ -9,7 +9,7 @@ third of all lines) is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import digits_to_long, piece, split_all
@@ -249,6 +249,32 @@ def cdn_lines_to_topic(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
+# ---------------------------------------------------------------- billing
+
+SLOT_SECONDS = 300
+
+
+def billed_traffic(records: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per owner and UTC month: total traffic, the busiest five-minute slot, and the busiest one left when the
+    top twentieth of the month's slots is set aside. A record belongs to the owner its domain had at the time."""
+    since = Window.partitionBy("domain").orderBy("updated_at")
+    held = owners.distinct().select("domain", "owner_id", "updated_at", F.lead("updated_at").over(since).alias("_until"))
+    owned = records.join(broadcast_if_small(held), "domain").where(
+        (F.col("updated_at") <= F.col("time")) & (F.col("_until").isNull() | (F.col("time") < F.col("_until"))))
+    slots = owned.groupBy("owner_id", floor_time("time", SLOT_SECONDS).alias("slot")).agg(F.sum("traffic").alias("traffic"))
+    # A month has at most 8,928 slots, so an owner's busy ones fit in an array.
+    months = slots.groupBy("owner_id", render("slot", "yyyy-MM").alias("month")).agg(
+        F.sum("traffic").alias("traffics"), F.max("traffic").alias("peak"), F.sort_array(F.collect_list("traffic"), False).alias("_busiest"))
+    month_days = F.dayofmonth(F.last_day(F.concat("month", F.lit("-01")).cast("date")))
+    set_aside = F.floor(month_days * (86_400 // SLOT_SECONDS) / 20).cast("int")
+    return months.select("owner_id", "month", "traffics", "peak", F.coalesce(F.get("_busiest", set_aside), F.lit(0)).alias("billed"))
+
+
+def owner_traffic_billing(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly bill basis per domain owner: the 95th percentile of five-minute traffic."""
+    return billed_traffic(load_valid_e(spark, base), load(spark, base, "domain_owners"))
+
+
 PARSEABLE_SQL = r"""
 WITH d AS (SELECT "offset", any_value(arrival_ts) AS arrival_ts, any_value(line) AS line FROM cdn_lines GROUP BY "offset"),
 p AS (SELECT "offset", arrival_ts, string_split(line, chr(9)) AS s FROM d)
@@ -336,3 +362,13 @@ CDN_MINUTE_ARCHIVE_SQL = """
 SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y-%m-%d--%H%M') AS bucket, "offset", line
 FROM (SELECT "offset", any_value(arrival_ts) AS arrival_ts, any_value(line) AS line FROM cdn_lines GROUP BY "offset")
 """
+
+OWNER_TRAFFIC_BILLING_SQL = """
+WITH held AS (SELECT domain, owner_id, updated_at, lead(updated_at) OVER (PARTITION BY domain ORDER BY updated_at) AS until
+              FROM (SELECT DISTINCT domain, owner_id, updated_at FROM domain_owners)),
+e AS (SELECT domain, traffic, "time" AT TIME ZONE 'UTC' AS seen FROM (""" + VALID_E_SQL + """)),
+s AS (SELECT owner_id, CAST(epoch(seen) AS BIGINT) // 300 AS slot, strftime(min(seen), '%Y-%m') AS month, any_value(extract(day FROM last_day(CAST(seen AS DATE)))) AS days, sum(traffic)::BIGINT AS t
+      FROM e JOIN held h ON h.domain = e.domain AND h.updated_at <= seen AND (until IS NULL OR seen < until) GROUP BY 1, 2)
+SELECT owner_id, month, sum(t)::BIGINT AS traffics, max(t) AS peak, coalesce(list(t ORDER BY t DESC)[1 + (any_value(days) * 288 // 20)::INT], 0) AS billed
+FROM s GROUP BY 1, 2
+"""

@@ -49,6 +49,26 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("rating", T.FloatType()),
         T.StructField("rated_at", T.LongType()),
     ]),
+    "course_ratings": T.StructType([
+        T.StructField("user_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("rating", T.FloatType()),
+        T.StructField("rated_at", T.LongType()),
+    ]),
+    "labelled_vectors": T.StructType([
+        T.StructField("vec_id", T.LongType()),
+        T.StructField("embedding", T.ArrayType(T.FloatType())),
+        T.StructField("label", T.IntegerType()),
+    ]),
+    "house_sales": T.StructType([
+        T.StructField("sale_id", T.LongType()),
+        T.StructField("square", T.DoubleType()),
+        T.StructField("price", T.DoubleType()),
+    ]),
+    "pair_lines": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]),
     "cell_edits": T.StructType([
         T.StructField("seq", T.LongType()),
         T.StructField("request_id", T.LongType()),

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweave.functions.timefmt import render
+from logweave.functions.text import split_drop_trailing
+from logweave.functions.timefmt import floor_time, render
 from logweave.operators.ordering import top_n_per_group
 from logweave.operators.relational import accepted, rejected
 from logweave.plans import cdn, clicks, location, warehouse, words
-from logweave.sources.tables import LINE_SCHEMA, SCHEMAS
+from logweave.sources.tables import LINE_SCHEMA, SCHEMAS, table_path
 from logweave.streaming import sinks
 from logweave.streaming.sources import stream_table
 
@@ -356,3 +357,36 @@ def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     running_word_count(spark, base, f"{run}/table", f"{run}/checkpoint", glob="documents.parquet",
                        available_now=True).awaitTermination()
     return sinks.read_upserts(spark, f"{run}/table", ["word"])
+
+
+def arrival_batch_words(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None, seconds: int = 5,
+                        available_now: bool = False) -> StreamingQuery:
+    """Word counts of every ``seconds`` of arrival alone, as durable counters: what a later micro-batch
+    still brings for an interval is added to it."""
+    lines = line_stream(spark, folder, glob)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        split = batch.select(floor_time("arrival_ts", seconds).alias("batch_start"), F.explode(split_drop_trailing("line", " ")).alias("word"))
+        sinks.write_batch_delta(split.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")), batch_id, out)
+    return sinks._start(lines, checkpoint, None, None, available_now).foreachBatch(write).start()
+
+
+def batch_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the per-interval word count over the access log under ``base`` as a stream (it processes what is
+    there and stops) and return every interval's counts."""
+    import uuid
+
+    from logweave.session import ensure_checkpoint_dir
+
+    run = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/batch_word_count/{uuid.uuid4().hex}"
+    path = table_path(base, "access_lines")
+    arrival_batch_words(spark, path, f"{run}/table", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return sinks.read_counters(spark, f"{run}/table", ["batch_start", "word"], "count")
+
+
+BATCH_WORD_COUNT_SQL = r"""
+WITH d AS (SELECT "offset", any_value(arrival_ts) AS arrival_ts, any_value(line) AS line FROM access_lines GROUP BY "offset"),
+p AS (SELECT arrival_ts, unnest(string_split(CASE WHEN line = '' THEN '' ELSE line END, ' ')) AS word, line, generate_subscripts(string_split(line, ' '), 1) AS i FROM d),
+kept AS (SELECT * FROM p WHERE line = '' OR i <= len(string_split(rtrim(line, ' '), ' ')) AND rtrim(line, ' ') <> '')
+SELECT to_timestamp(floor(epoch(arrival_ts) / 5) * 5) AS batch_start, word, count(*) AS count FROM kept GROUP BY 1, 2
+"""

@@ -16,6 +16,7 @@ from logweave.session import get_session
 TABLES = [
     "access_lines", "click_lines", "cdn_lines", "location_lines", "user_behavior", "air_readings",
     "game_plays", "movie_ratings", "cell_edits", "content_catalog", "ip_ranges", "domain_owners",
+    "course_ratings", "labelled_vectors", "house_sales", "pair_lines",
     "documents", "labels", "embeddings", "customer", "orders", "lineitem", "part", "nation",
 ]
 
