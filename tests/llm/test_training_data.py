@@ -194,7 +194,7 @@ def test_page_text_is_the_article(spark):
                 f"<section id=comments><p>first!</p></section><footer>&copy; me</footer><script>var a='<p>no</p>'</script></body></html>")
 
     rows = [(i, "http://Host.example/x", page(i, [f"{p} & <so>\n on" for p in texts(1 + i % 4, i)])) for i in range(12)]
-    rows += [(90, None, None), (91, "no url", ""), (92, "http://other.example/", "plain <b>te</b>xt &eacute; <br>next <p>unclosed <div"), (93, "http://Host.example/x", "<td>late")]
+    rows += [(90, None, None), (91, "no url", ""), (92, "http://other.example/", "plain <b>te</b>xt &eacute; <br>next <p>unclosed <div"), (93, "http://third.example/x", "<td>late")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1)).repartition(3)
     found = {r.page_id: r for r in wrappers.extract_text(table).collect()}
     for i in range(12):
