@@ -40,8 +40,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining document in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Place every remaining document in sequences of 2048 tokens. Worker processes still hold memory of the
+    earlier stages here, so they remember fewer words."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), remembered=200_000)
 
 
 STAGES = [

@@ -29,6 +29,8 @@ from logweave.llm.texts import load_documents, tokenizer_file
 # Stands for the end of a word inside the automaton; byte-level pieces never hold a line feed.
 WORD_END = "\n"
 NEVER = 1 << 60
+# Stands before the first token of a word; every token can follow it.
+START = -1
 # Characters that str.split() takes for white space and the tokenizer's \s doesn't.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -37,6 +39,8 @@ UNSPLIT = re.compile("[^" + "".join(map(chr, WHITE_SPACE)) + "]+")
 LATIN_END, DOTTED_I = "\u0250", "\u0130"
 # Longer chunks (text without white space) are encoded but not remembered.
 REMEMBERED_CHARS = 64
+# Chunks that a worker process remembers, at about 200 bytes each. Fewer save memory and cost time.
+REMEMBERED_CHUNKS = 900_000
 
 
 def byte_alphabet() -> dict[int, int]:
@@ -94,7 +98,7 @@ class BpeCodec:
         self.automaton.make_automaton()
         self.edges = Remembered(self.edge, 200_000)
         self.neighbours = Remembered(self.can_follow, 1_000_000)
-        self.word_ids = Remembered(self.encode_word, 400_000)
+        self.word_ids = Remembered(self.encode_word, 100_000)
 
     def edge(self, place: tuple[int, int]) -> list[tuple[int, int]]:
         """The pieces that ever stood at one edge of a token while it was merged (side 0: left, 1: right),
@@ -123,14 +127,15 @@ class BpeCodec:
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Ids of one pre-tokenized word, as a tuple, which garbage collection needn't walk through when remembered."""
         word += self.word_end
-        last, length_of, neighbours = [-1] * (len(word) + 1), [0] * (len(word) + 1), self.neighbours
-        for end, (length, token) in self.automaton.iter(word):
-            if last[end + 1] < 0:
-                start = end + 1 - length
-                if not start or (before := last[start]) >= 0 and neighbours[before, token]:
-                    last[end + 1], length_of[end + 1] = token, length
-        ids, at = [], len(word)
-        while at > 0:
+        neighbours = self.neighbours
+        last = [None] * len(word) + [START]  # index -1 is the empty prefix
+        length_of = last[:]
+        for end, (length, token) in self.automaton.iter(word):  # longest first
+            # Some token must be the last one, so a single letter needs no test once all longer ones failed.
+            if last[end] is None and (length == 1 or neighbours[last[end - length], token]):
+                last[end], length_of[end] = token, length
+        ids, at = [], len(word) - 1
+        while at >= 0:
             ids.append(last[at])
             at -= length_of[at]
         return tuple(ids[::-1])
@@ -144,6 +149,8 @@ class BpeCodec:
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk, normalized and spelled in the byte alphabet. Latin letters take a short
         way with the same result as the library's own steps."""
+        if chunk.isascii() and chunk.isalpha():
+            return [chunk.lower()]
         if not chunk or max(chunk) >= LATIN_END or DOTTED_I in chunk:
             return [w for w, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
         lower = chunk.lower()
@@ -173,15 +180,15 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=2)
-def _id_bytes(spec: str) -> Remembered:
+@lru_cache(maxsize=1)
+def _id_bytes(spec: str, remembered: int) -> Remembered:
     bpe = codec(spec)
-    return Remembered(lambda chunk: pack_ids(bpe.encode_chunk(chunk)), 900_000)
+    return Remembered(lambda chunk: pack_ids(bpe.encode_chunk(chunk)), remembered)
 
 
-def token_bytes(spec: str, text: str | None) -> bytes:
+def token_bytes(spec: str, text: str | None, remembered: int = REMEMBERED_CHUNKS) -> bytes:
     """A text's ids as little-endian unsigned 32-bit numbers."""
-    return b"".join(map(_id_bytes(spec).__getitem__, chunks(text or "")))
+    return b"".join(map(_id_bytes(spec, remembered).__getitem__, chunks(text or "")))
 
 
 @lru_cache(maxsize=2)

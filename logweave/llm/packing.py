@@ -17,14 +17,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.bpe import read_spec, token_bytes
+from logweave.llm.bpe import REMEMBERED_CHUNKS, read_spec, token_bytes
 from logweave.llm.texts import load_documents, numbered, tokenizer_file
 from logweave.session import cut_lineage
 
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(text: Column, spark: SparkSession, tokenizer: str, capacity: int, end_id: int) -> Column:
+def token_pieces(text: Column, spark: SparkSession, tokenizer: str, capacity: int, end_id: int,
+                 remembered: int = REMEMBERED_CHUNKS) -> Column:
     """A text's ids with ``end_id`` behind them, cut every ``capacity`` tokens: array of (piece, start,
     length, CRC-32 of the ids). Null and empty texts are one piece that holds only ``end_id``."""
     shared = spark.sparkContext.broadcast(read_spec(tokenizer))
@@ -35,7 +36,7 @@ def token_pieces(text: Column, spark: SparkSession, tokenizer: str, capacity: in
         for texts in batches:
             rows = []
             for t in texts:
-                ids = token_bytes(shared.value, t) + end
+                ids = token_bytes(shared.value, t, remembered) + end
                 parts = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
                 rows.append((list(range(len(parts))), [i * capacity for i in range(len(parts))],
                              [len(p) // 4 for p in parts], [zlib.crc32(p) for p in parts]))
@@ -181,12 +182,14 @@ def pack(pieces: DataFrame, capacity: int, order: str = "piece_id") -> DataFrame
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
+                   remembered: int = REMEMBERED_CHUNKS) -> DataFrame:
     """Tokenize whole documents, end each with ``end_id``, cut those over ``capacity`` tokens and pack the
     pieces. Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset; other columns of
-    ``docs`` are ignored. Texts are tokenized once; only the pieces' numbers are kept for planning."""
+    ``docs`` are ignored. Texts are tokenized once; only the pieces' numbers are kept for planning.
+    A worker process remembers the ids of up to ``remembered`` words; that changes its memory and time only."""
     spark = docs.sparkSession
-    cut = docs.select("doc_id", F.explode(token_pieces(F.col("text"), spark, tokenizer, capacity, end_id)).alias("p"))
+    cut = docs.select("doc_id", F.explode(token_pieces(F.col("text"), spark, tokenizer, capacity, end_id, remembered)).alias("p"))
     pieces = cut_lineage(cut.select("doc_id", "p.*").withColumn("piece_id", F.struct("doc_id", "piece")))
     return pack(pieces, capacity).drop("piece_id")
 
