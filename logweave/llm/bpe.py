@@ -69,7 +69,7 @@ class Remembered(dict):
 class BpeCodec:
     """Encodes and decodes by a tokenizers JSON file with word-end suffixes and a byte-level alphabet."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, remembered: int = REMEMBERED_CHUNKS // 2):
         tokenizer, parsed = Tokenizer.from_str(spec), json.loads(spec)
         model = parsed["model"]
         self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
@@ -98,7 +98,7 @@ class BpeCodec:
         self.automaton.make_automaton()
         self.edges = Remembered(self.edge, 200_000)
         self.neighbours = Remembered(self.can_follow, 1_000_000)
-        self.word_ids = Remembered(self.encode_word, 100_000)
+        self.word_ids = Remembered(self.encode_word, remembered)
 
     def edge(self, place: tuple[int, int]) -> list[tuple[int, int]]:
         """The pieces that ever stood at one edge of a token while it was merged (side 0: left, 1: right),
@@ -171,9 +171,9 @@ def chunks(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=2)
-def codec(spec: str) -> BpeCodec:
-    """One codec for each worker process."""
-    return BpeCodec(spec)
+def codec(spec: str, remembered: int = REMEMBERED_CHUNKS // 2) -> BpeCodec:
+    """One codec for each worker process, which remembers the ids of so many words."""
+    return BpeCodec(spec, remembered)
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -182,7 +182,7 @@ def pack_ids(ids: list[int]) -> bytes:
 
 @lru_cache(maxsize=1)
 def _id_bytes(spec: str, remembered: int) -> Remembered:
-    bpe = codec(spec)
+    bpe = codec(spec, remembered // 2)
     return Remembered(lambda chunk: pack_ids(bpe.encode_chunk(chunk)), remembered)
 
 
