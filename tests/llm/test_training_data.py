@@ -203,6 +203,24 @@ def test_page_text_is_the_article(spark):
     assert (found[90].text, found[91].text, found[92].text.split("\n")[0]) == ("", "", "plain text é next") and len(found) == len(rows)
 
 
+def texts_of_pages(spark, pages: list[str]) -> list[str]:
+    """Main texts of the pages of one host."""
+    rows = [(i, f"http://host.example/{i}", page) for i, page in enumerate(pages)]
+    found = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_wrapper_tells_menus_and_notices_from_content(spark):
+    def page(n: int) -> str:
+        links = "".join(f"<li><a href=/{w}>{w} {n}</a></li>" for w in WORDS[n : n + 4])
+        story = "".join(f"<p>{p} {p}</p>" for p in texts(3, n))
+        return (f"<body><div class=top><ul>{links}</ul></div><div class=bar>Only {n} left</div><h1>Head {n}</h1>"
+                f"<div class=story>{story}<p>one<br>two <b>foo</b> <i>bar</i> {n}</p></div><div class=more><b>Read next</b><ul>{links}</ul></div></body>")
+
+    want = ["\n".join([f"Head {n}", *(f"{p} {p}" for p in texts(3, n)), f"one two foo bar {n}"]) for n in range(9)]
+    assert texts_of_pages(spark, [page(n) for n in range(9)]) == want
+
+
 def test_shards_are_gapless_and_grow_by_one(spark):
     rows = list(enumerate([*ODD_TEXTS, *["same text"] * 600]))
     placed = sharding.shard_documents(documents(spark, rows), [1.0, 1.0, 2.0, 0.0]).toPandas()
