@@ -221,6 +221,12 @@ def test_wrapper_tells_menus_and_notices_from_content(spark):
     assert texts_of_pages(spark, [page(n) for n in range(9)]) == want
 
 
+def test_class_names_around_an_article_do_not_hide_it(spark):
+    pages = [f"<body class='single has-sidebar'><div class='post with-comments'><div class=comments><article><p>{t}</p></article></div></div>"
+             f"<div class='wide sidebar'>Aside {t}</div></body>" for t in texts(4)]
+    assert texts_of_pages(spark, pages) == texts(4)
+
+
 def test_shards_are_gapless_and_grow_by_one(spark):
     rows = list(enumerate([*ODD_TEXTS, *["same text"] * 600]))
     placed = sharding.shard_documents(documents(spark, rows), [1.0, 1.0, 2.0, 0.0]).toPandas()
