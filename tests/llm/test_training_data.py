@@ -227,6 +227,12 @@ def test_class_names_around_an_article_do_not_hide_it(spark):
     assert texts_of_pages(spark, pages) == texts(4)
 
 
+def test_long_texts_of_every_page_are_the_templates(spark):
+    notice = "We keep small files on your device to remember what you have chosen, and by reading on you agree that we do so."
+    pages = [f"<div>{notice}</div><div><p>{t} {t}</p></div>" for t in texts(5)]
+    assert texts_of_pages(spark, pages) == [f"{t} {t}" for t in texts(5)]
+
+
 def test_shards_are_gapless_and_grow_by_one(spark):
     rows = list(enumerate([*ODD_TEXTS, *["same text"] * 600]))
     placed = sharding.shard_documents(documents(spark, rows), [1.0, 1.0, 2.0, 0.0]).toPandas()
