@@ -233,6 +233,10 @@ def test_long_texts_of_every_page_are_the_templates(spark):
     assert texts_of_pages(spark, pages) == [f"{t} {t}" for t in texts(5)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    assert texts_of_pages(spark, ["<div><h1>Title</h1><p>Short text.</p></div>"] * 7) == ["Title\nShort text."] * 7
+
+
 def test_shards_are_gapless_and_grow_by_one(spark):
     rows = list(enumerate([*ODD_TEXTS, *["same text"] * 600]))
     placed = sharding.shard_documents(documents(spark, rows), [1.0, 1.0, 2.0, 0.0]).toPandas()
