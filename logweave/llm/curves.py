@@ -91,7 +91,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, curves: int = 10, di
                 .withColumn("key", F.col("key") * (1 << TIE_BITS) + tie))
 
     ranges = max(1, math.ceil(candidates.count() / range_rows))
-    reach = max(1, round(ranges * window / 2 - 0.5))
+    width = min(ranges, 2 * max(1, math.ceil((ranges * window - 1) / 2)) + 1)
     batches = max(1, math.ceil(queries.count() / batch_queries))
     cuts = np.linspace(0, 1, ranges + 1)[1:-1].tolist()
     ordered = on_curves(candidates)
@@ -112,7 +112,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, curves: int = 10, di
 
     rows = ordered.select("vec_id", "embedding", "curve", range_of("curve", "key").alias("range"),
                           F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch"))
-    near = F.sequence(F.greatest(F.col("own") - reach, F.lit(0)), F.least(F.col("own") + reach, F.lit(ranges - 1)))
+    # At either end of a curve the window moves inward, so that every query meets as many ranges.
+    first = F.least(F.greatest(F.col("own") - width // 2, F.lit(0)), F.lit(ranges - width))
+    near = F.sequence(first, first + width - 1)
     asked = (on_curves(queries).withColumn("own", range_of("curve", "key"))
              .select("vec_id", "embedding", "curve", F.explode(near).alias("range"), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(batches)).cast("int").alias("batch")))
 

@@ -163,6 +163,15 @@ def test_curves_find_the_nearest(spark, base):
     assert (found.groupby("query_id").size() == 20).all() and hits >= 0.9 * 20 * len(want)
 
 
+def test_windows_hold_their_share_of_the_rows(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(size=4).tolist()) for i in range(390)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    # So many are asked for that every row met is returned.
+    found = curves.nearest(table, table.where("vec_id % 5 = 0"), 390, curves=1, range_rows=10).groupBy("query_id").count().collect()
+    assert len(found) == 78 and min(r["count"] for r in found) >= 0.1 * 390 - 1
+
+
 def test_hilbert_curve_visits_neighbours():
     side = np.arange(8)
     cells = np.stack(np.meshgrid(side, side, side), axis=-1).reshape(-1, 3)
