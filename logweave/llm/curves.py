@@ -4,6 +4,11 @@ Vectors are projected on a few random directions, shifted, and ordered along a H
 most close points close in the order. One curve cuts some neighbours apart, so several are used, each
 with its own directions and shift. Each order is cut into key ranges; a query is compared exactly with
 the rows of the ranges around its own on every curve, and the best of all curves are merged.
+
+Nearness is the largest inner product, for which long vectors count more. One more coordinate fills every
+candidate up to the length of the longest, so that the smallest angle to a query means the largest product.
+Were lengths very unequal, it would outweigh all others; so vectors are first parted into bands by length,
+each with its own curves.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
@@ -22,6 +27,9 @@ from logweave.sources.tables import table_path
 
 CELL_BITS = 4
 TIE_BITS = 24
+# Within a band lengths differ by a factor of two at most, but for the last, which takes all shorter ones.
+BANDS = 8
+BINS_PER_BAND = 16
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -71,52 +79,67 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, curves: int = 10, di
     copies = W.Window.partitionBy("embedding").orderBy("vec_id")
     candidates = vectors.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1).drop("_copy")
 
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    length_bin = F.round(F.log2(length) * BINS_PER_BAND).cast("int")
+    bands: list[dict] = []
+    for r in sorted(candidates.groupBy(length_bin.alias("bin")).agg(F.count("*").alias("rows"), F.max(length).alias("longest")).collect(), key=lambda r: -r["bin"]):
+        if not bands or r["bin"] <= bands[-1]["bin"] - BINS_PER_BAND and len(bands) < BANDS:
+            bands.append(r.asDict())
+        else:
+            bands[-1]["rows"] += r["rows"]
+            bands[-1]["longest"] = max(bands[-1]["longest"], r["longest"])
+    bands = bands or [{"bin": 0, "rows": 0, "longest": 1.0}]
+    band = sum((F.when(length_bin <= b["bin"], 1).otherwise(0) for b in bands[1:]), F.lit(0))
+    per_band = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("band") + 1)
+
     @F.pandas_udf("array<long>")
-    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
+    def keys(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch, longest in batches:
             made = np.zeros((len(batch), curves), np.int64)
             widths = batch.map(len).to_numpy()
             for width in np.unique(widths):
                 rows = np.flatnonzero(widths == width)
                 x = np.stack(batch.iloc[rows].to_numpy())
+                missing = np.sqrt(np.maximum(longest.to_numpy()[rows] ** 2 - (x * x).sum(axis=1), 0))
+                x = np.column_stack([x, missing])
                 x = x / np.linalg.norm(x, axis=1, keepdims=True)
                 for c in range(curves):
                     made[rows, c] = curve_keys(x, c, dimensions)
             yield pd.Series(list(made), dtype=object)
 
-    def on_curves(df: DataFrame) -> DataFrame:
+    def on_curves(df: DataFrame, longest: Column) -> DataFrame:
         """One row per curve; the id's hash behind the key lets equal keys be cut into several ranges."""
         tie = F.pmod(F.xxhash64("vec_id"), F.lit(1 << TIE_BITS))
-        return (df.select("vec_id", "embedding", F.posexplode(keys("embedding")).alias("curve", "key"))
+        return (df.select("vec_id", "embedding", "band", F.posexplode(keys("embedding", longest)).alias("curve", "key"))
                 .withColumn("key", F.col("key") * (1 << TIE_BITS) + tie))
 
-    ranges = max(1, math.ceil(candidates.count() / range_rows))
-    width = min(ranges, 2 * max(1, math.ceil((ranges * window - 1) / 2)) + 1)
+    ranges = [max(1, math.ceil(b["rows"] / range_rows)) for b in bands]
+    widths = [min(n, 2 * max(1, math.ceil((n * window - 1) / 2)) + 1) for n in ranges]
     batches = max(1, math.ceil(queries.count() / batch_queries))
-    cuts = np.linspace(0, 1, ranges + 1)[1:-1].tolist()
-    ordered = on_curves(candidates)
-    if cuts:
-        borders = ordered.groupBy("curve").agg(F.percentile_approx("key", cuts, 20 * ranges).alias("cuts"))
-        found = {r["curve"]: np.array(r["cuts"]) for r in borders.collect()}  # one number per range and curve
-    else:
-        found = {c: np.zeros(0, np.int64) for c in range(curves)}
+    ordered = on_curves(candidates.withColumn("band", band), per_band([b["longest"] for b in bands]))
+    found = {(b, c): np.zeros(0, np.int64) for b in range(len(bands)) for c in range(curves)}
+    cut = {b: np.linspace(0, 1, n + 1)[1:-1].tolist() for b, n in enumerate(ranges) if n > 1}
+    if cut:
+        borders = [F.percentile_approx(F.when(F.col("band") == b, F.col("key")), cuts, 20 * ranges[b]).alias(str(b)) for b, cuts in cut.items()]
+        for r in ordered.groupBy("curve").agg(*borders).collect():  # one number per range and curve
+            found |= {(b, r["curve"]): np.array(r[str(b)]) for b in cut}
     shared = vectors.sparkSession.sparkContext.broadcast(found)
 
     @F.pandas_udf("int")
-    def range_of(curve: pd.Series, key: pd.Series) -> pd.Series:
+    def range_of(band: pd.Series, curve: pd.Series, key: pd.Series) -> pd.Series:
         placed = np.zeros(len(curve), np.int32)
-        for c in curve.unique():
-            own = (curve == c).to_numpy()
-            placed[own] = np.searchsorted(shared.value[c], key.to_numpy()[own])
+        for (b, c), own in key.groupby([band, curve]).indices.items():
+            placed[own] = np.searchsorted(shared.value[b, c], key.to_numpy()[own])
         return pd.Series(placed)
 
-    rows = ordered.select("vec_id", "embedding", "curve", range_of("curve", "key").alias("range"),
+    rows = ordered.select("vec_id", "embedding", "band", "curve", range_of("band", "curve", "key").alias("range"),
                           F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch"))
     # At either end of a curve the window moves inward, so that every query meets as many ranges.
-    first = F.least(F.greatest(F.col("own") - width // 2, F.lit(0)), F.lit(ranges - width))
-    near = F.sequence(first, first + width - 1)
-    asked = (on_curves(queries).withColumn("own", range_of("curve", "key"))
-             .select("vec_id", "embedding", "curve", F.explode(near).alias("range"), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(batches)).cast("int").alias("batch")))
+    first = F.least(F.greatest(F.col("own") - per_band([w // 2 for w in widths]), F.lit(0)), per_band([n - w for n, w in zip(ranges, widths)]))
+    near = F.sequence(first, first + per_band(widths) - 1)
+    every_band = queries.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(len(bands) - 1))))
+    asked = (on_curves(every_band, F.lit(0.0)).withColumn("own", range_of("band", "curve", "key"))
+             .select("vec_id", "embedding", "band", "curve", F.explode(near).alias("range"), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(batches)).cast("int").alias("batch")))
 
     def compare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         parts = []
@@ -134,7 +157,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, curves: int = 10, di
                 parts.append(made[made["score"] > -np.inf])
         return pd.concat(parts) if parts else pd.DataFrame({"query_id": np.zeros(0, int), "vec_id": np.zeros(0, int), "score": np.zeros(0)})
 
-    place = ["curve", "range", "batch"]
+    place = ["band", "curve", "range", "batch"]
     met = rows.groupBy(*place).cogroup(asked.groupBy(*place)).applyInPandas(compare, "query_id long, vec_id long, score double")
     return best_per_query(met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 

@@ -172,6 +172,16 @@ def test_windows_hold_their_share_of_the_rows(spark):
     assert len(found) == 78 and min(r["count"] for r in found) >= 0.1 * 390 - 1
 
 
+def test_curves_find_long_vectors_at_wide_angles(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, (draw.normal(size=16) * math.exp(draw.normal())).tolist()) for i in range(3000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = curves.nearest(table, table.where("vec_id % 50 = 0"), 10, range_rows=30).toPandas()
+    want = brute_force(rows, [r for r in rows if r[0] % 50 == 0], 10)
+    hits = sum(len(set(own.vec_id) & {i for i, _ in want[q]}) for q, own in found.groupby("query_id"))
+    assert hits >= 0.95 * 10 * len(want)
+
+
 def test_hilbert_curve_visits_neighbours():
     side = np.arange(8)
     cells = np.stack(np.meshgrid(side, side, side), axis=-1).reshape(-1, 3)
