@@ -27,8 +27,8 @@ def slice_rows(values: np.ndarray) -> tuple[np.ndarray, int]:
     bits = max(1, int(values.max() - low).bit_length())
     padded = np.zeros((values.shape[1], -(-len(values) // 64) * 64), np.int64)
     padded[:, : len(values)] = (values - low).T
-    planes = (padded[:, None, :] >> np.arange(bits)[None, :, None] & 1).astype(np.uint8)
-    return np.packbits(planes, axis=2, bitorder="little").view("<u8"), low
+    planes = [np.packbits((padded >> bit & 1).astype(np.uint8), axis=1, bitorder="little") for bit in range(bits)]
+    return np.stack(planes, axis=1).view("<u8"), low
 
 
 def add_slices(planes: np.ndarray, query: np.ndarray) -> list[np.ndarray]:
@@ -97,9 +97,13 @@ def search_block(block: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataF
         slices = add_slices(planes, query)
         rows = top_rows(slices, others, k) if slices else np.setdiff1d(np.arange(min(len(ids), k + len(own))), own)[:k]
         # The chosen rows' scores are read back from the slices; the constant is what the moves added.
-        score = sum(((s[rows // 64] >> (rows % 64).astype(np.uint64)) & np.uint64(1)).astype(np.int64) << w for w, s in enumerate(slices)) + np.zeros(len(rows), np.int64)
-        moved = np.where(query < 0, -query * ((1 << bits) - 1), 0).sum() - low * query.sum()
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows], "score": score - moved}))
+        factors = query.tolist()
+        moved = sum(-f for f in factors if f < 0) * ((1 << bits) - 1) - low * sum(factors)
+        kind = np.int64 if len(slices) < 63 and abs(moved) < 1 << 62 else object  # whole numbers of any size where 64 bits may not do
+        score = sum(((s[rows // 64] >> (rows % 64).astype(np.uint64)) & np.uint64(1)).astype(np.int64).astype(kind) << w for w, s in enumerate(slices)) + np.zeros(len(rows), kind) - moved
+        if kind is object and any(not -(1 << 63) <= x < 1 << 63 for x in score):
+            raise OverflowError(f"a score of query {query_id} does not fit 64 bits")
+        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows], "score": score.astype(np.int64)}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
@@ -141,8 +145,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, rows_per_block: int =
 
 def top_scores_of_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others, components as floor(64 x).
-    Vectors whose integers would not fit 31 bits take no part."""
+    Components that would not fit 63 bits so, and scores that do not fit 64, are an error."""
     usable = usable_vectors(spark.read.parquet(table_path(sf_dir, "embeddings")))
-    vectors = (usable.where(~F.exists("embedding", lambda x: F.abs(x) >= float(1 << 24)))
-               .select("vec_id", F.transform("embedding", lambda x: F.floor(x * 64)).alias("vector")))
+    too_large = F.raise_error(F.lit("an embedding has a component of 2^56 or more")).cast("long")
+    vectors = usable.select("vec_id", F.transform("embedding", lambda x: F.when(F.abs(x) < float(1 << 56), F.floor(x * 64)).otherwise(too_large)).alias("vector"))
     return top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)

@@ -151,6 +151,18 @@ def test_bit_sliced_search_is_exact(spark):
     assert bitslices.top_k(table.limit(0), table.limit(0), 3).isEmpty() and bitslices.top_k(table.limit(1), table.limit(1), 3).isEmpty()
 
 
+def test_large_components_take_part_in_the_search(spark, tmp_path):
+    def search(name: str, rows: list) -> list:
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+        return [(r.query_id, r.vec_id, r.score) for r in bitslices.top_scores_of_embeddings(spark, f"{tmp_path}/{name}").orderBy("query_id", "rank").collect()]
+
+    rows = [(20, [1.0, -0.5]), (1, [2.0**30, 3.0]), (2, [-(2.0**50), 0.25]), (3, [0.5, 0.5])]
+    assert search("large", rows) == [(20, 1, 2**42 - 32 * 192), (20, 3, 64 * 32 - 32 * 32), (20, 2, -(2**62) - 32 * 16)]
+    for name, odd in (("score", 2.0**55), ("component", 2.0**60)):
+        with pytest.raises(Exception, match="fit 64 bits|2\\^56"):
+            search(name, [*rows, (4, [odd, 0.0])])
+
+
 def test_curves_find_the_nearest(spark, base):
     from logweave.llm.blocks import usable_vectors
 
