@@ -28,6 +28,11 @@ def test_log_quality_counts_every_delivered_row(spark, base, duck):
     assert all(0 <= r.rejected <= r.records <= r.delivered for r in rows)
 
 
+def test_history_takes_no_frame_that_is_computed_anew_for_every_row(spark, base):
+    plan = cells.cells_value_history(spark, base)._jdf.queryExecution().executedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_current_cells_are_the_open_ends_of_the_history(spark, base):
     standing = cells.cells_value_history(spark, base).where("to_seq IS NULL")
     now = cells.cells_current_state(spark, base)
