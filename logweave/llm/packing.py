@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.bpe import REMEMBERED_CHUNKS, read_spec, token_bytes
+from logweave.llm.bpe import read_spec
+from logweave.llm.merging import word_encoder
 from logweave.llm.texts import load_documents, numbered, tokenizer_file
 from logweave.session import cut_lineage
 
-PIECE = "piece int, start long, length long, ids_crc32 long"
+# Chunks of text whose ids a worker process remembers, at about 200 bytes each. Fewer save memory and cost time.
+REMEMBERED_CHUNKS = 700_000
 
 
 def token_pieces(text: Column, spark: SparkSession, tokenizer: str, capacity: int, end_id: int,
@@ -35,8 +37,8 @@ def token_pieces(text: Column, spark: SparkSession, tokenizer: str, capacity: in
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
-            for t in texts:
-                ids = token_bytes(shared.value, t, remembered) + end
+            for ids in word_encoder(shared.value, remembered).encode(texts):
+                ids += end
                 parts = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
                 rows.append((list(range(len(parts))), [i * capacity for i in range(len(parts))],
                              [len(p) // 4 for p in parts], [zlib.crc32(p) for p in parts]))

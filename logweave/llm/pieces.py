@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import codecs
 import hashlib
-import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,12 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from logweave.llm.merging import MergeTable
 from logweave.llm.texts import load_documents, tokenizer_file
 
 SPACE = "▁"  # stands for a space inside pieces
-NEVER = np.iinfo(np.int32).max
-# Stretches with more symbols take one merge at a time from a queue: a round costs as much as the whole stretch.
-LONG_STRETCH = 1_000
 # Words that a worker process remembers, at about 300 bytes each, and the longest of them.
 REMEMBERED_WORDS, REMEMBERED_CHARS = 500_000, 64
 # Texts are encoded together until they hold so many words.
@@ -66,10 +63,9 @@ class PieceCodec:
                 self.symbol_of[ord(name)] = i
         # Pairs of symbols that spell a piece, and the piece's rank: equal scores share one.
         ranks = np.unique([-self.library.get_score(i) for i in kept], return_inverse=True)[1]
-        pairs = sorted((number[names[i][:cut]] * (self.outside + 1) + number[names[i][cut:]], i, rank) for i, rank in zip(kept, ranks.tolist())
+        pairs = ((number[names[i][:cut]], number[names[i][cut:]], i, rank) for i, rank in zip(kept, ranks.tolist())
                        for cut in range(1, len(names[i])) if names[i][:cut] in number and names[i][cut:] in number)
-        self.pair_keys, pieces, pair_ranks = (np.array(x, np.int64) for x in zip(*pairs))
-        self.pair_pieces, self.pair_ranks = np.append(pieces, 0).astype(np.int32), np.append(pair_ranks, NEVER).astype(np.int32)
+        self.merges = MergeTable(self.outside + 1, pairs)
         # Characters that are neighbours in some piece; between all others no merge ever happens.
         near = {number[a] * (self.outside + 1) + number[b] for i in kept for a, b in zip(names[i], names[i][1:])}
         self.near = np.array(sorted(near), np.int64)
@@ -77,72 +73,6 @@ class PieceCodec:
         self.word = re.compile("(?s).+" if inner_space else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.remembered: dict[str, tuple[bytes, int, bytes]] = {}
 
-    def pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Position of each pair in the pair table; its last entry stands for pairs that spell no piece."""
-        keys = left.astype(np.int64) * (self.outside + 1) + right
-        at = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[np.minimum(at, len(self.pair_keys) - 1)] == keys, at, len(self.pair_keys))
-
-    def merge_rounds(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge every stretch of ``symbols`` (they begin at ``starts``) until it holds no pair. Returns the last
-        symbols and where in the input each began."""
-        merged = symbols.copy()
-        alive = np.ones(len(symbols), bool)
-        where, symbols = np.arange(len(symbols)), symbols.copy()
-        none = len(self.pair_keys)
-        pair = np.append(self.pairs(symbols[:-1], symbols[1:]), none)
-        pair[starts[1:] - 1] = none
-        while len(symbols):
-            rank = self.pair_ranks[pair]
-            lowest = np.minimum.reduceat(rank, starts)
-            lengths = np.diff(starts, append=len(symbols))
-            going = lowest < NEVER
-            if not going.all():  # finished stretches leave
-                stay = np.repeat(going, lengths)
-                symbols, where, pair, rank = symbols[stay], where[stay], pair[stay], rank[stay]
-                lengths, lowest = lengths[going], lowest[going]
-                starts = np.cumsum(lengths) - lengths
-                if not len(symbols):
-                    break
-            best = np.flatnonzero(rank == np.repeat(lowest, lengths))
-            stretch = np.searchsorted(starts, best, "right") - 1
-            best = best[np.diff(stretch, prepend=-1) > 0]  # the leftmost of each stretch
-            symbols[best] = merged[where[best]] = self.pair_pieces[pair[best]]
-            alive[where[best + 1]] = False
-            pair[best] = none
-            keep = np.ones(len(symbols), bool)
-            keep[best + 1] = False
-            symbols, where, pair = symbols[keep], where[keep], pair[keep]
-            starts = starts - np.arange(len(starts))  # each stretch lost one symbol
-            best = best - np.arange(len(best))
-            ends = np.append(starts[1:], len(symbols)) - 1
-            for left in (best[best < ends], best[best > starts] - 1):
-                pair[left] = self.pairs(symbols[left], symbols[left + 1])
-        return merged[alive], np.flatnonzero(alive)
-
-    def merge_queue(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same for one long stretch, its pairs waiting in a queue ordered by rank and place."""
-        none, count = len(self.pair_keys), len(symbols)
-        current, after, before = symbols.tolist(), [*range(1, count), -1], [*range(-1, count - 1)]
-        queue = [(int(self.pair_ranks[p]), i, int(self.pair_pieces[p]), current[i], current[i + 1])
-                 for i, p in enumerate(self.pairs(symbols[:-1], symbols[1:]).tolist()) if p < none]
-        heapq.heapify(queue)
-        while queue:
-            _, i, piece, left, right = heapq.heappop(queue)
-            j = after[i]
-            if current[i] != left or j < 0 or current[j] != right:
-                continue  # one of the two was merged before
-            current[i], current[j], after[i] = piece, -1, after[j]
-            if after[i] >= 0:
-                before[after[i]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b >= 0:
-                    p = int(self.pairs(np.array([current[a]]), np.array([current[b]]))[0])
-                    if p < none:
-                        heapq.heappush(queue, (int(self.pair_ranks[p]), a, int(self.pair_pieces[p]), current[a], current[b]))
-        last = np.array(current)
-        return last[last >= 0], np.flatnonzero(last >= 0)
-
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words (none empty) behind one another, and how many each word has."""
         letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
@@ -152,18 +82,7 @@ class PieceCodec:
         cut = np.append(True, self.near[np.minimum(np.searchsorted(self.near, keys), len(self.near) - 1)] != keys)
         cut[word_starts] = True
         starts = np.flatnonzero(cut)
-        lengths = np.diff(starts, append=len(symbols))
-        long = np.flatnonzero(lengths > LONG_STRETCH)
-        short = np.repeat(lengths <= LONG_STRETCH, lengths)
-        done = [self.merge_queue(symbols[starts[i] : starts[i] + lengths[i]]) for i in long]
-        parts = [(last, starts[i] + where) for i, (last, where) in zip(long, done)]
-        if short.any():
-            kept = lengths[lengths <= LONG_STRETCH]
-            last, where = self.merge_rounds(symbols[short], np.cumsum(kept) - kept)
-            parts.append((last, np.flatnonzero(short)[where]))
-        last, where = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(where, kind="stable")
-        last, where = last[order], where[order]
+        last, where = self.merges.merge(symbols, starts)
         spelled = np.flatnonzero(last >= self.size)  # letters that are no piece
         spelling = [chr(c).encode() for c in letters[where[spelled]]]
         repeats = np.ones(len(last), np.int64)

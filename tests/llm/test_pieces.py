@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from logweave.llm import pieces
+from logweave.llm import merging, pieces
 from logweave.llm.texts import tokenizer_file
 
 ODD = [None, "", " ", "  two  spaces ", "tab\tline\nend\r\n", "▁", "a▁b", "\x00", "<s> </s> <unk> <0x0A>", "漢字 한국어 😀😀!!", "ﬁ Ⅳ é é", "�",
@@ -40,7 +40,7 @@ def test_the_queue_merges_like_the_rounds(model, monkeypatch):
     own = pieces.PieceCodec(pieces.read_model(model))
     texts = ["international thunderstorms", "    indented", "aaaaaaaaa", "=====-----====="]
     by_rounds = [own.encode(t) for t in texts]
-    monkeypatch.setattr(pieces, "LONG_STRETCH", 2)
+    monkeypatch.setattr(merging, "LONG_STRETCH", 2)
     assert [own.encode(t) for t in texts] == by_rounds
 
 
