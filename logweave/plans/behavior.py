@@ -25,10 +25,14 @@ def sliding_item_views(events: DataFrame, size_seconds: int = 3600, slide_second
     """Views per (window_end, item) for windows [end - size, end), ends on multiples
     of ``slide``. Rows are counted once per pane, then each pane fans out to the
     ``size / slide`` windows that contain it."""
+    return window_views(pane_counts(events, slide_seconds), size_seconds, slide_seconds)
+
+
+def window_views(panes: DataFrame, size_seconds: int, slide_seconds: int) -> DataFrame:
+    """The same from rows already counted per pane."""
     if size_seconds % slide_seconds:
         raise ValueError("window size must be a multiple of the slide")
     per_pane = size_seconds // slide_seconds
-    panes = pane_counts(events, slide_seconds)
     fanned = panes.select("item_id", "views", F.explode(F.sequence(
         (F.col("pane") + 1) * slide_seconds, (F.col("pane") + per_pane) * slide_seconds, F.lit(slide_seconds))
     ).alias("end_s"))

@@ -9,6 +9,8 @@ third of all lines) is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,12 +63,13 @@ def load_valid_e(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lateness
 
-def with_watermark(records: DataFrame, delay_seconds: int = LATENESS_SECONDS) -> DataFrame:
+def with_watermark(records: DataFrame, delay_seconds: int = LATENESS_SECONDS, scan: Callable = running_aggregate) -> DataFrame:
     """Add ``watermark``: the largest event time among strictly earlier records in
     arrival order, minus the delay (NULL for the first record), and ``late``: the
-    record's minute closes at or before that watermark."""
+    record's minute closes at or before that watermark. A stream passes its own
+    ``scan``, which knows the records before this batch."""
     micros = records.withColumn("_t", F.unix_micros("time"))
-    scanned = running_aggregate(micros, "_t", ARRIVAL_ORDER, how="max", inclusive=False, out="_max_before")
+    scanned = scan(micros, value="_t", order=ARRIVAL_ORDER, how="max", inclusive=False, out="_max_before")
     watermark = F.timestamp_micros(F.col("_max_before") - F.lit(delay_seconds * 1_000_000))
     minute_end = floor_time("time", 60) + F.expr("INTERVAL 60 SECONDS")
     return (scanned.withColumn("watermark", watermark)

@@ -13,6 +13,7 @@ an offset is released once the watermark passes it.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweave.functions.text import split_drop_trailing
 from logweave.functions.timefmt import floor_time, render
-from logweave.operators.ordering import top_n_per_group
 from logweave.operators.relational import accepted, rejected
-from logweave.plans import cdn, clicks, location, warehouse, words
+from logweave.operators.sizing import broadcast_if_small
+from logweave.plans import behavior, cdn, clicks, location, warehouse, words
 from logweave.sources.tables import LINE_SCHEMA, SCHEMAS, table_path
-from logweave.streaming import sinks
+from logweave.streaming import sinks, state
 from logweave.streaming.sources import stream_table
 
 DEDUP_DELAY = "1 hour"
@@ -49,13 +50,11 @@ def course_clicks(spark: SparkSession, folder: str, out: str, checkpoint: str, g
         parsed = clicks.parse_click_lines(batch).persist()
         try:
             good = accepted(parsed).where(F.col("course_id") != 0)
-            sinks.write_batch_delta(good.groupBy("day", "course_id").agg(F.count(F.lit(1)).alias("click_count")),
-                                    batch_id, f"{out}/courses")
             hosted = good.withColumn("host", clicks.referrer_host()).where(F.col("host") != "")
-            sinks.write_batch_delta(hosted.groupBy("day", "host", "course_id").agg(
-                F.count(F.lit(1)).alias("click_count")), batch_id, f"{out}/referrals")
-            sinks.write_batch_delta(rejected(parsed).select("offset", "line", F.col("error").alias("reason")),
-                                    batch_id, f"{out}/rejects")
+            clicked = F.count(F.lit(1)).alias("click_count")
+            state.write_outputs({"courses": good.groupBy("day", "course_id").agg(clicked),
+                                 "referrals": hosted.groupBy("day", "host", "course_id").agg(clicked),
+                                 "rejects": rejected(parsed).select("offset", "line", F.col("error").alias("reason"))}, batch_id, out)
         finally:
             parsed.unpersist()
     stream = line_stream(spark, folder, glob, max_files)
@@ -63,18 +62,27 @@ def course_clicks(spark: SparkSession, folder: str, out: str, checkpoint: str, g
 
 
 def read_course_counters(spark: SparkSession, out: str) -> DataFrame:
-    totals = sinks.read_counters(spark, f"{out}/courses", ["day", "course_id"], "click_count")
+    """Totals per day and course of all batches that are written completely."""
+    totals = state.read_counters(spark, f"{out}/courses", ["day", "course_id"], "click_count", state.complete_until(spark, out))
     return totals.select(F.concat_ws("_", "day", F.col("course_id").cast("string")).alias("day_course"),
                          "day", "course_id", "click_count")
 
 
 def read_referral_counters(spark: SparkSession, out: str) -> DataFrame:
-    totals = sinks.read_counters(spark, f"{out}/referrals", ["day", "host", "course_id"], "click_count")
+    """Totals per day, referrer host and course, of the same batches."""
+    totals = state.read_counters(spark, f"{out}/referrals", ["day", "host", "course_id"], "click_count", state.complete_until(spark, out))
     return totals.select(
         F.concat_ws("_", "day", "host", F.col("course_id").cast("string")).alias("day_host_course"),
         "day", "host", "course_id", "click_count")
 
 
+def fold_click_counters(spark: SparkSession, out: str) -> None:
+    """Fold both counter tables, so that readers need only the deltas written since."""
+    until = state.complete_until(spark, out)
+    state.fold_deltas(spark, f"{out}/courses", ["day", "course_id"], "click_count", until)
+    state.fold_deltas(spark, f"{out}/referrals", ["day", "host", "course_id"], "click_count", until)
+
+
 def click_batch_counts_to_db(spark: SparkSession, folder: str, url: str, table: str, checkpoint: str,
                              properties: dict | None = None, glob: str | None = None, trigger: str = "60 seconds",
                              available_now: bool = False) -> StreamingQuery:
@@ -89,11 +97,10 @@ def click_batch_counts_to_db(spark: SparkSession, folder: str, url: str, table:
 
 def batch_record_counts(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None,
                         trigger: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
-    """Records received per micro-batch (malformed ones included)."""
+    """Records received per micro-batch, malformed ones included and replayed copies left out."""
     def write(b: DataFrame, i: int) -> None:
-        sinks.write_batch_delta(b.agg(F.count(F.lit(1)).alias("records")), i, out)
-    stream = stream_table(spark, folder, LINE_SCHEMA, glob)
-    return sinks._start(stream, checkpoint, None, trigger, available_now).foreachBatch(write).start()
+        state.write_batch_delta(b.agg(F.count(F.lit(1)).alias("records")), i, out)
+    return sinks._start(line_stream(spark, folder, glob), checkpoint, None, trigger, available_now).foreachBatch(write).start()
 
 
 def blacklist_filter(spark: SparkSession, folder: str, blocked: DataFrame, out: str, checkpoint: str,
@@ -128,23 +135,37 @@ def behavior_events(spark: SparkSession, folder: str, glob: str | None = None, l
     return events.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", lateness)
 
 
-def hot_items(spark: SparkSession, folder: str, out: str, checkpoint: str, n: int = 3, size: str = "60 minutes",
-              slide: str = "5 minutes", lateness: str = "1 hour", glob: str | None = None,
-              available_now: bool = False, max_files: int | None = None) -> StreamingQuery:
-    """Top ``n`` viewed items per sliding window. The windowed count runs in append
-    mode, so a window reaches ``foreachBatch`` once, complete, after the watermark
-    passes its end; it is ranked there and its state is gone. Rows later than
-    ``lateness`` are dropped by the watermark."""
-    views = behavior_events(spark, folder, glob, lateness, max_files).where(F.col("behavior") == "pv")
-    counts = views.groupBy(F.window("event_time", size, slide).alias("w"), "item_id").agg(
-        F.count(F.lit(1)).alias("view_count"))
+def hot_items(spark: SparkSession, folder: str, out: str, checkpoint: str, n: int = 3, size_seconds: int = 3600,
+              slide_seconds: int = 300, glob: str | None = None, available_now: bool = False,
+              max_files: int | None = None) -> StreamingQuery:
+    """Top ``n`` viewed items per sliding window, right however late a view comes. Views are kept as durable counts per
+    slide and item; every batch ranks the windows anew that its views fall in, and the new ranking of a window takes
+    the place of its earlier one. Read it with :func:`read_hot_items`."""
+    per_window = size_seconds // slide_seconds
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(F.unix_seconds(F.col("w.end")).alias("end_s"), "item_id", "view_count")
-        ranked = top_n_per_group(flat, ["end_s"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
-        sinks.write_batch_delta(ranked.select(F.timestamp_seconds("end_s").alias("window_end"),
-                                              F.col("rank").cast("int"), "item_id", "view_count"), batch_id, out)
-    return sinks._start(counts, checkpoint, None, None, available_now).foreachBatch(write).start()
+        views = behavior.pane_counts(batch.where(F.col("behavior") == "pv"), slide_seconds).persist()
+        try:
+            state.write_batch_delta(views, batch_id, f"{out}/panes")
+            # Few rows from here on: one for each slide that the batch brings views of.
+            touched = views.select(F.explode(F.sequence("pane", F.col("pane") + per_window - 1)).alias("last")).distinct().persist()
+            first, last = touched.agg(F.min("last") - per_window + 1, F.max("last")).first()
+            if first is not None:
+                counts = state.read_counters(spark, f"{out}/panes", ["pane", "item_id"], "views").where(F.col("pane").between(first, last))
+                windows = behavior.window_views(counts, size_seconds, slide_seconds)
+                ends = touched.select(((F.col("last") + 1) * slide_seconds).alias("end_s"))
+                ranked = behavior.top_items(windows.join(broadcast_if_small(ends), "end_s", "left_semi"), n)
+                state.write_batch_delta(ranked, batch_id, f"{out}/rankings")
+            touched.unpersist()
+        finally:
+            views.unpersist()
+    events = stream_table(spark, folder, SCHEMAS["user_behavior"], glob, max_files)
+    return sinks._start(events, checkpoint, None, None, available_now).foreachBatch(write).start()
+
+
+def read_hot_items(spark: SparkSession, out: str) -> DataFrame:
+    """Every window's latest ranking. A window gains items and never loses any, so each rank's latest row is right."""
+    return state.read_upserts(spark, f"{out}/rankings", ["window_end", "rank"]).select("window_end", "rank", "item_id", "view_count")
 
 
 def behavior_window_counts(spark: SparkSession, folder: str, out: str, checkpoint: str, size: str = "5 seconds",
@@ -165,20 +186,47 @@ def cdn_records(spark: SparkSession, folder: str, glob: str | None = None, max_f
     return line_stream(spark, folder, glob, max_files)
 
 
-def cdn_domain_traffic(spark: SparkSession, folder: str, out: str, checkpoint: str, lateness: str = "10 seconds",
+def cdn_domain_traffic(spark: SparkSession, folder: str, out: str, checkpoint: str, lateness_seconds: int = 10,
                        glob: str | None = None, available_now: bool = False,
                        max_files: int | None = None) -> StreamingQuery:
-    """Traffic per domain and event-time minute with a 10-second watermark, exported
-    as documents keyed ``time-domain`` (upserted, so replays overwrite). Spark
-    advances the watermark between micro-batches, so it can keep a record that a
-    per-record watermark would drop; the batch query applies the per-record rule."""
-    parsed = cdn.parse_cdn_lines(cdn_records(spark, folder, glob, max_files))
-    valid = accepted(parsed).where(F.col("level") == "E")
-    agg = (valid.withWatermark("time", lateness)
-           .groupBy(F.window("time", "1 minute").alias("w"), "domain").agg(F.sum("traffic").alias("traffics")))
-    rows = agg.select(render("w.start", "yyyy-MM-dd HH:mm").alias("time"), "domain", "traffics")
-    docs = rows.select(F.concat_ws("-", "time", "domain").alias("id"), "time", "domain", "traffics")
-    return sinks.upsert_by_key(docs, out, checkpoint, mode="append", available_now=available_now)
+    """Traffic per domain and event-time minute, records over ``lateness_seconds`` late left out by the same rule for
+    each record as in the batch query: the largest time seen so far is handed from batch to batch. Batches must come
+    in arrival order. Writes ``traffic`` (read with :func:`read_domain_traffic`), ``late`` and ``rejects``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = cdn.parse_cdn_lines(batch).persist()
+        try:
+            valid = accepted(parsed).where(F.col("level") == "E").select("offset", "arrival_ts", "time", "domain", "traffic")
+            marked = cdn.with_watermark(valid, lateness_seconds, partial(state.continue_running, batch_id=batch_id, path=f"{out}/_largest_time"))
+            state.write_outputs({"traffic": cdn.domain_minute_traffic(marked.where(~F.col("late"))),
+                                 "late": marked.where("late").select("offset", "time", "domain", "traffic", "watermark"),
+                                 "rejects": rejected(parsed).select("offset", "line", F.col("error").alias("reason"))}, batch_id, out)
+        finally:
+            parsed.unpersist()
+    return sinks._start(cdn_records(spark, folder, glob, max_files), checkpoint, None, None, available_now).foreachBatch(write).start()
+
+
+def read_domain_traffic(spark: SparkSession, out: str) -> DataFrame:
+    """(time, domain, traffics) of all complete batches; :func:`logweave.plans.cdn.traffic_documents` turns the rows
+    into JSON documents."""
+    return state.read_counters(spark, f"{out}/traffic", ["time", "domain"], "traffics", state.complete_until(spark, out))
+
+
+def cdn_running_traffic(spark: SparkSession, folder: str, out: str, checkpoint: str, lanes: str | None = None,
+                        glob: str | None = None, available_now: bool = False, max_files: int | None = None) -> StreamingQuery:
+    """Cumulative traffic after each record, as a table of (offset, running_traffic), over the whole stream or, with
+    ``lanes`` ('field', 'shuffle' or 'all'), for each processing lane, with the lane in front. Batches must come in
+    arrival order."""
+    keys = ["lane"] if lanes else []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        valid = accepted(cdn.parse_cdn_lines(batch)).where(F.col("level") == "E")
+        laned = (cdn.assign_lanes(valid, lanes) if lanes else valid).select(*keys, "offset", "arrival_ts", "traffic").persist()
+        try:
+            running = state.continue_running(laned, batch_id, f"{out}/_totals", "traffic", cdn.ARRIVAL_ORDER, keys, out="running_traffic")
+            state.write_batch_delta(running.select(*keys, "offset", "running_traffic"), batch_id, out)
+        finally:
+            laned.unpersist()
+    return sinks._start(cdn_records(spark, folder, glob, max_files), checkpoint, None, None, available_now).foreachBatch(write).start()
 
 
 def cdn_rejects(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None,
@@ -199,11 +247,9 @@ def cdn_owner_traffic(spark: SparkSession, folder: str, owners: DataFrame, out:
 
 def cdn_minute_archive(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None,
                        available_now: bool = False) -> StreamingQuery:
-    """Raw CDN lines under one folder per arrival minute, rolled at 20 minutes or
-    a record count; exactly once through the file sink's commit log."""
-    lines = cdn_records(spark, folder, glob).select("offset", "line", "arrival_ts")
-    return sinks.stream_to_time_buckets(lines.select("arrival_ts", "offset", "line"), out, checkpoint,
-                                        available_now=available_now,
+    """Raw CDN lines under one folder per arrival minute, files rolled at 20 minutes or 400 MB."""
+    lines = cdn_records(spark, folder, glob).select("arrival_ts", "offset", "line")
+    return sinks.stream_to_time_buckets(lines, out, checkpoint, order=cdn.ARRIVAL_ORDER, available_now=available_now,
                                         trigger=None if available_now else "20 minutes")
 
 
@@ -222,9 +268,9 @@ def location_pings(spark: SparkSession, folder: str, out: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = location.parse_location_lines(batch).persist()
         try:
-            sinks.write_batch_delta(accepted(parsed).select("offset", "time", "lng_text", "lat_text", "longitude",
+            state.write_batch_delta(accepted(parsed).select("offset", "time", "lng_text", "lat_text", "longitude",
                                                             "latitude"), batch_id, f"{out}/pings")
-            sinks.write_batch_delta(rejected(parsed).select("offset", "line", F.col("error").alias("reason")),
+            state.write_batch_delta(rejected(parsed).select("offset", "line", F.col("error").alias("reason")),
                                     batch_id, f"{out}/rejects")
         finally:
             parsed.unpersist()
@@ -235,8 +281,7 @@ def location_pings(spark: SparkSession, folder: str, out: str, checkpoint: str,
 def location_pipe_export(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None,
                          available_now: bool = False) -> StreamingQuery:
     valid = accepted(location.parse_location_lines(line_stream(spark, folder, glob)))
-    text = location.pipe_text(valid).select("text")
-    return sinks.stream_to_delimited(text, out, checkpoint, available_now=available_now)
+    return sinks.stream_to_delimited(location.pipe_text(valid), out, checkpoint, ["offset"], available_now=available_now)
 
 
 # ---------------------------------------------------------------- landing and records
@@ -265,7 +310,7 @@ def records_to_table(spark: SparkSession, lines: DataFrame, url: str, table: str
             sinks.append_batch_to_jdbc(accepted(parsed).select("id", "type", "duration"), batch_id, url, table,
                                        properties)
             if rejects:
-                sinks.write_batch_delta(rejected(parsed).select("line", "error"), batch_id, rejects)
+                state.write_batch_delta(rejected(parsed).select("line", "error"), batch_id, rejects)
         finally:
             parsed.unpersist()
     return sinks._start(lines, checkpoint, None, None, available_now).foreachBatch(write).start()
@@ -280,7 +325,7 @@ def batch_word_count(lines: DataFrame, out: str, checkpoint: str, sep: str = " "
     def write(b: DataFrame, i: int) -> None:
         from logweave.operators.relational import word_count
 
-        sinks.write_batch_delta(word_count(b, "value", sep), i, out)
+        state.write_batch_delta(word_count(b, "value", sep), i, out)
     return sinks._start(lines, checkpoint, None, trigger, available_now).foreachBatch(write).start()
 
 
@@ -356,7 +401,7 @@ def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     run = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/running_word_count/{uuid.uuid4().hex}"
     running_word_count(spark, base, f"{run}/table", f"{run}/checkpoint", glob="documents.parquet",
                        available_now=True).awaitTermination()
-    return sinks.read_upserts(spark, f"{run}/table", ["word"])
+    return state.read_upserts(spark, f"{run}/table", ["word"])
 
 
 def arrival_batch_words(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None, seconds: int = 5,
@@ -367,7 +412,7 @@ def arrival_batch_words(spark: SparkSession, folder: str, out: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         split = batch.select(floor_time("arrival_ts", seconds).alias("batch_start"), F.explode(split_drop_trailing("line", " ")).alias("word"))
-        sinks.write_batch_delta(split.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")), batch_id, out)
+        state.write_batch_delta(split.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")), batch_id, out)
     return sinks._start(lines, checkpoint, None, None, available_now).foreachBatch(write).start()
 
 
@@ -381,7 +426,7 @@ def batch_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     run = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/batch_word_count/{uuid.uuid4().hex}"
     path = table_path(base, "access_lines")
     arrival_batch_words(spark, path, f"{run}/table", f"{run}/checkpoint", available_now=True).awaitTermination()
-    return sinks.read_counters(spark, f"{run}/table", ["batch_start", "word"], "count")
+    return state.read_counters(spark, f"{run}/table", ["batch_start", "word"], "count")
 
 
 BATCH_WORD_COUNT_SQL = r"""

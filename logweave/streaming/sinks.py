@@ -7,7 +7,8 @@ that writing it twice leaves the same result:
 * key-value upserts and counters write one delta folder per batch id, replaced
   on a retry, and are folded on read (latest batch wins / deltas summed);
 * database appends first delete the rows tagged with the batch id, then insert;
-* file sinks use Spark's own commit log.
+* text files lie in a folder per batch id, replaced on a retry; other file sinks use
+  Spark's own commit log.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweave.functions.timefmt import render
-
-BATCH = "batch_id"
+from logweave.operators.prefix import running_aggregate
+from logweave.streaming.state import BATCH, write_batch_delta
 
 
 def _start(stream: DataFrame, checkpoint: str, name: str | None, trigger: str | None, available_now: bool,
@@ -35,51 +36,26 @@ def _start(stream: DataFrame, checkpoint: str, name: str | None, trigger: str |
     return writer
 
 
-def write_batch_delta(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one batch's rows to ``path/batch_id=<id>``, replacing that folder only."""
-    (batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
-
-
 def upsert_by_key(stream: DataFrame, path: str, checkpoint: str, mode: str = "update",
                   trigger: str | None = None, available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Upsert a stream of (key..., value...) rows: each batch's rows are the new
-    values of their keys. Read the table with :func:`read_upserts`."""
+    values of their keys. Read the table with
+    :func:`logweave.streaming.state.read_upserts`."""
     return _start(stream, checkpoint, name, trigger, available_now, mode).foreachBatch(
         lambda b, i: write_batch_delta(b, i, path)).start()
 
 
-def read_upserts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Latest value per key: the row of the highest batch id."""
-    deltas = spark.read.parquet(path)
-    values = [c for c in deltas.columns if c not in keys and c != BATCH]
-    latest = deltas.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, "_v.*")
-
-
 def increment_counters(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
                        available_now: bool = False, name: str | None = None) -> StreamingQuery:
-    """Add each batch's (key..., count) deltas to durable counters."""
+    """Add each batch's (key..., count) deltas to durable counters, read with
+    :func:`logweave.streaming.state.read_counters`."""
     return _start(stream, checkpoint, name, trigger, available_now).foreachBatch(
         lambda b, i: write_batch_delta(b, i, path)).start()
 
 
-def read_counters(spark: SparkSession, path: str, keys: Sequence[str], value: str) -> DataFrame:
-    """Counter totals: the sum of every batch's delta."""
-    return spark.read.parquet(path).groupBy(*keys).agg(F.sum(value).alias(value))
-
-
-def compact_deltas(spark: SparkSession, path: str, out: str, keys: Sequence[str], value: str,
-                   how: str = "sum") -> None:
-    """Fold all batch deltas into one snapshot table (periodic compaction)."""
-    folded = read_counters(spark, path, keys, value) if how == "sum" else read_upserts(spark, path, keys)
-    folded.write.mode("overwrite").parquet(out)
-
-
-def jdbc_execute(spark: SparkSession, url: str, sql: str, properties: dict | None = None) -> bool:
-    """Run one statement on the database from the driver; False when it fails (for
-    example because the table does not exist yet)."""
+def delete_batch(spark: SparkSession, url: str, table: str, column: str, batch_id: int, properties: dict | None = None) -> None:
+    """Delete the rows of one batch from a database table, if there is such a table. Any error is raised: rows
+    that stay behind would be there twice once the batch is inserted again."""
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in (properties or {}).items():
@@ -89,14 +65,12 @@ def jdbc_execute(spark: SparkSession, url: str, sql: str, properties: dict | Non
         jvm.java.lang.Class.forName(properties["driver"])
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
-        stmt = conn.createStatement()
-        try:
-            stmt.executeUpdate(sql)
-            return True
-        except Exception:
-            return False
-        finally:
-            stmt.close()
+        schema, name = table.split(".", 1) if "." in table else (None, table)
+        spellings = {name, name.upper(), name.lower()}  # databases differ in how they store unquoted names
+        if any(conn.getMetaData().getTables(None, schema, n.strip('"'), None).next() for n in spellings):
+            statement = conn.createStatement()
+            statement.executeUpdate(f'DELETE FROM {table} WHERE "{column}" = {int(batch_id)}')
+            statement.close()
     finally:
         conn.close()
 
@@ -105,7 +79,7 @@ def append_batch_to_jdbc(batch: DataFrame, batch_id: int, url: str, table: str,
                          properties: dict | None = None, batch_column: str = BATCH) -> None:
     """Idempotent append: delete the rows tagged with this batch id, then insert the
     batch tagged with it (one transaction per partition, batched inserts)."""
-    jdbc_execute(batch.sparkSession, url, f'DELETE FROM {table} WHERE "{batch_column}" = {int(batch_id)}', properties)
+    delete_batch(batch.sparkSession, url, table, batch_column, batch_id, properties)
     (batch.withColumn(batch_column, F.lit(batch_id).cast("long"))
      .write.mode("append").option("batchsize", 1000).jdbc(url, table, properties=properties or {}))
 
@@ -120,28 +94,41 @@ def stream_to_jdbc(stream: DataFrame, url: str, table: str, checkpoint: str, pro
     return _start(stream, checkpoint, name, trigger, available_now).foreachBatch(write).start()
 
 
+def write_sized_files(lines: DataFrame, batch_id: int, path: str, order: Sequence[str], max_bytes: int, folders: Sequence[str] = ()) -> None:
+    """Write ``lines`` (value, order columns, folder columns) as text under ``path``, by folder in ``order``. A file
+    is closed with the line that brings it to ``max_bytes``; the running total of bytes assigns lines to files, so
+    a large folder is written by many tasks. A retried batch replaces its own files."""
+    lines = lines.persist()
+    try:
+        sized = lines.withColumn("_bytes", F.octet_length("value") + 1)
+        before = running_aggregate(sized, "_bytes", order, folders, inclusive=False, out="_before")
+    finally:
+        lines.unpersist()
+    numbered = before.withColumn("file", F.concat(F.lit(f"{batch_id}-"), F.floor(F.col("_before") / max_bytes)))
+    parts = [*folders, "file"]
+    (numbered.repartition(*parts).sortWithinPartitions(*parts, *order).select("value", *parts)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).text(path))
+
+
 def stream_to_time_buckets(stream: DataFrame, path: str, checkpoint: str, time_col: str = "arrival_ts",
-                           fmt: str = "yyyy-MM-dd--HHmm", max_records: int = 2_000_000,
+                           fmt: str = "yyyy-MM-dd--HHmm", order: Sequence[str] = ("arrival_ts",), max_bytes: int = 400_000_000,
                            trigger: str | None = "20 minutes", available_now: bool = False,
                            name: str | None = None) -> StreamingQuery:
-    """Text files under one folder per time bucket (``bucket=<formatted time>``).
-    Files roll by record count (Spark cannot roll by bytes) and at every trigger;
-    the file sink's commit log keeps each record exactly once across restarts."""
-    out = stream.withColumn("bucket", render(time_col, fmt))
-    text = out.select("bucket", F.concat_ws("\t", *[F.col(c).cast("string") for c in stream.columns]).alias("value"))
-    writer = _start(text, checkpoint, name, trigger, available_now)
-    return (writer.format("text").option("path", path).option("maxRecordsPerFile", max_records)
-            .partitionBy("bucket").start())
+    """Tab-separated text files under one folder per time bucket (``bucket=<formatted time>``). Files roll at
+    ``max_bytes`` and at every trigger."""
+    text = F.concat_ws("\t", *[F.col(c).cast("string") for c in stream.columns]).alias("value")
+    lines = stream.select(text, render(time_col, fmt).alias("bucket"), *order)
+    return _start(lines, checkpoint, name, trigger, available_now).foreachBatch(
+        lambda batch, i: write_sized_files(batch, i, path, order, max_bytes, ["bucket"])).start()
 
 
-def stream_to_delimited(stream: DataFrame, path: str, checkpoint: str, sep: str = "|", max_records: int = 50_000,
+def stream_to_delimited(stream: DataFrame, path: str, checkpoint: str, order: Sequence[str], sep: str = "|", max_bytes: int = 5_000_000,
                         trigger: str | None = None, available_now: bool = False,
                         name: str | None = None) -> StreamingQuery:
-    """Delimited text files; about ``max_records`` rows per file stands in for a
-    size-based roll (roughly 5 MB at 100 bytes a row)."""
-    text = stream.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in stream.columns]).alias("value"))
-    writer = _start(text, checkpoint, name, trigger, available_now)
-    return writer.format("text").option("path", path).option("maxRecordsPerFile", max_records).start()
+    """Delimited text files of at most ``max_bytes`` and a line; columns named in ``order`` sort them and stay out."""
+    text = F.concat_ws(sep, *[F.col(c).cast("string") for c in stream.columns if c not in order]).alias("value")
+    return _start(stream.select(text, *order), checkpoint, name, trigger, available_now).foreachBatch(
+        lambda batch, i: write_sized_files(batch, i, path, order, max_bytes)).start()
 
 
 def stream_to_table_files(stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),

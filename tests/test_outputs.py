@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweave.plans import access, behavior, catalog, cdn, cells, location, ml, warehouse, words
 from logweave.sources.tables import load, table_path
-from logweave.streaming import jobs, sinks
+from logweave.streaming import jobs, state
 
 
 def _tmp():
@@ -94,4 +94,4 @@ def test_event_body_stream_equals_batch(spark, base):
     events = spark.readStream.schema("body binary").option("recursiveFileLookup", True).parquet(src)
     jobs.event_body_word_count(spark, events, out, ckpt, available_now=True).awaitTermination()
     bodies = load(spark, base, "documents").select(F.encode("text", "UTF-8").alias("body"))
-    assert _rows(sinks.read_upserts(spark, out, ["word"])) == _rows(words.body_word_count(bodies))
+    assert _rows(state.read_upserts(spark, out, ["word"])) == _rows(words.body_word_count(bodies))

@@ -1,14 +1,16 @@
 """Streaming forms of the jobs reach the same final results as the batch queries,
 also across a restart and a retried micro-batch."""
 
+import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.plans import cdn, clicks, behavior, warehouse, words
 from logweave.sources.tables import load
-from logweave.streaming import jobs, sinks
+from logweave.streaming import jobs, sinks, state
 
 
 def _tmp() -> str:
@@ -41,26 +43,111 @@ def test_click_counters_survive_restart_and_retry(spark, base):
     # a retried batch rewrites its own delta instead of adding to it
     deltas = spark.read.parquet(f"{out}/courses")
     first = deltas.where("batch_id = 0").drop("batch_id")
-    sinks.write_batch_delta(first, 0, f"{out}/courses")
+    state.write_batch_delta(first, 0, f"{out}/courses")
     assert _rows(jobs.read_course_counters(spark, out)) == want
 
 
 def test_running_word_count_equals_batch(spark, base):
     out, ckpt = _tmp(), _tmp()
     jobs.running_word_count(spark, base, out, ckpt, glob="documents.parquet", available_now=True).awaitTermination()
-    assert _rows(sinks.read_upserts(spark, out, ["word"])) == _rows(words.word_count(spark, base))
+    assert _rows(state.read_upserts(spark, out, ["word"])) == _rows(words.word_count(spark, base))
 
 
-def test_hot_items_stream_equals_batch(spark, base):
+def _deliveries(table, time: str, parts: int) -> list:
+    """A table cut into ``parts`` whose rows follow one another in time."""
+    micros = F.unix_micros(time) if dict(table.dtypes)[time] == "timestamp" else F.col(time)
+    timed = table.withColumn("_t", micros).persist()
+    cuts = timed.selectExpr(f"percentile(_t, array({', '.join(str(i / parts) for i in range(1, parts))}))").first()[0]
+    return [timed.where((F.col("_t") > low) & (F.col("_t") <= high)).drop("_t")
+            for low, high in zip([float("-inf"), *cuts], [*cuts, float("inf")])]
+
+
+def _deliver(rows, folder: str) -> None:
+    rows.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_hot_items_stream_corrects_rankings(spark, base):
     src, out, ckpt = _tmp(), _tmp(), _tmp()
     events = load(spark, base, "user_behavior")
-    events.write.parquet(f"{src}/a")
-    # made-up far-future view whose watermark closes every real window
-    sentinel = spark.createDataFrame([(0, 0, 0, "pv", 4_000_000_000)], events.schema)
-    sentinel.write.parquet(f"{src}/b")
-    jobs.hot_items(spark, src, out, ckpt, available_now=True, max_files=1, lateness="2 hours").awaitTermination()
-    got = spark.read.parquet(out).drop("batch_id").where(F.col("window_end") < F.timestamp_seconds(F.lit(3_000_000_000)))
-    assert _rows(got.select("window_end", "rank", "item_id", "view_count")) == _rows(behavior.hot_items(spark, base))
+    late = (F.hash("user_id", "ts") % 50) == 0  # these rows come last, days after their windows
+    early = events.where(~F.coalesce(late, F.lit(False)))
+    for part in _deliveries(early, "ts", 2):
+        _deliver(part, src)
+    jobs.hot_items(spark, src, out, ckpt, available_now=True, max_files=1).awaitTermination()
+    before = _rows(jobs.read_hot_items(spark, out))
+    _deliver(events.where(late), src)
+    jobs.hot_items(spark, src, out, ckpt, available_now=True).awaitTermination()
+    after = _rows(jobs.read_hot_items(spark, out))
+    assert after == _rows(behavior.hot_items(spark, base)) and after != before
+
+
+def test_cdn_traffic_stream_equals_batch(spark, base):
+    src, out, ckpt = _tmp(), _tmp(), _tmp()
+    for i, part in enumerate(_deliveries(load(spark, base, "cdn_lines"), "arrival_ts", 12)):
+        _deliver(part, src)
+        if i in (4, 11):  # the job stops after the first five deliveries and goes on later
+            jobs.cdn_domain_traffic(spark, src, out, ckpt, available_now=True, max_files=1).awaitTermination()
+    assert state.complete_until(spark, out) >= 11
+    assert _rows(jobs.read_domain_traffic(spark, out).select("time", "domain", "traffics")) == _rows(cdn.cdn_domain_traffic(spark, base))
+    assert _rows(spark.read.parquet(f"{out}/late").drop("batch_id")) == _rows(cdn.cdn_late_rows(spark, base))
+    assert _rows(spark.read.parquet(f"{out}/rejects").drop("batch_id")) == _rows(cdn.cdn_rejects(load(spark, base, "cdn_lines")))
+
+
+@pytest.mark.parametrize("lanes", [None, "field", "shuffle", "all"])
+def test_running_traffic_stream_equals_batch(spark, base, lanes):
+    src, out, ckpt = _tmp(), _tmp(), _tmp()
+    for part in _deliveries(load(spark, base, "cdn_lines"), "arrival_ts", 2):
+        _deliver(part, src)
+    jobs.cdn_running_traffic(spark, src, out, ckpt, lanes, available_now=True, max_files=1).awaitTermination()
+    want = cdn.cdn_lane_running_traffic(spark, base, lanes) if lanes else cdn.cdn_running_traffic(spark, base)
+    got = spark.read.schema(f"{'lane string, ' if lanes else ''}offset long, running_traffic long, batch_id long").parquet(out)
+    assert _rows(got.drop("batch_id")) == _rows(want)
+
+
+def test_readers_wait_for_complete_batches_and_use_folded_tables(spark):
+    out = _tmp()
+    clicks_of = lambda n: spark.createDataFrame([("d", 1, n), ("d", 2, 1)], "day string, course_id long, click_count long")
+    hosts_of = lambda n: clicks_of(n).withColumn("host", F.lit("h"))
+    total = lambda: {r.course_id: r.click_count for r in jobs.read_course_counters(spark, out).collect()}
+    for i in range(3):
+        state.write_outputs({"courses": clicks_of(i), "referrals": hosts_of(i)}, i, out)
+    state.write_batch_delta(clicks_of(100), 3, f"{out}/courses")  # a job that stopped between its two tables
+    assert total() == {1: 3, 2: 3}
+    jobs.fold_click_counters(spark, out)
+    assert total() == {1: 3, 2: 3} and jobs.read_referral_counters(spark, out).count() == 2
+    state.write_outputs({"courses": clicks_of(5), "referrals": hosts_of(5)}, 3, out)  # the batch is tried again
+    assert total() == {1: 8, 2: 4}
+    files = state.read_deltas(spark, f"{out}/courses")[1].inputFiles()
+    assert files and all("batch_id=3" in f for f in files)
+    state.fold_deltas(spark, f"{out}/courses", ["day", "course_id"], "click_count")
+    assert total() == {1: 8, 2: 4} and state.read_deltas(spark, f"{out}/courses")[1] is None
+
+
+def test_folded_upserts_keep_the_latest_row(spark):
+    out = _tmp()
+    for i, v in enumerate("abc"):
+        state.write_batch_delta(spark.createDataFrame([("k", v), (v, v)], "k string, v string"), i, out)
+        if i == 1:
+            assert state.fold_deltas(spark, out, ["k"]) == 1
+    assert dict(map(tuple, state.read_upserts(spark, out, ["k"]).collect())) == {"k": "c", "a": "a", "b": "b", "c": "c"}
+
+
+def test_text_files_roll_by_size(spark):
+    out, limit = _tmp(), 1000
+    lines = spark.range(500).select(F.format_string("line %05d", "id").alias("value"), "id", (F.col("id") % 7 == 0).alias("bucket"))
+    for _ in range(2):  # the second time replaces the files of the first
+        sinks.write_sized_files(lines, 4, out, ["id"], limit, ["bucket"])
+    files = [os.path.join(d, f) for d, _, names in os.walk(out) for f in names if f.startswith("part-")]
+    assert len(files) > 5 and all(os.path.getsize(f) <= limit + 11 for f in files)
+    assert sorted(open(f).read() for f in files)[0].startswith("line 00000\n")
+    assert sorted(r.value for r in spark.read.text(out, recursiveFileLookup=True).collect()) == sorted(r.value for r in lines.collect())
+
+
+def test_record_counts_leave_out_copies(spark, base):
+    out, ckpt = _tmp(), _tmp()
+    jobs.batch_record_counts(spark, base, out, ckpt, glob="click_lines.parquet", available_now=True).awaitTermination()
+    want = load(spark, base, "click_lines").select("offset").distinct().count()
+    assert spark.read.parquet(out).agg(F.sum("records")).first()[0] == want
 
 
 def test_log_union_stream_equals_batch(spark, base):
@@ -89,6 +176,9 @@ def test_jdbc_append_is_idempotent(spark):
     sinks.append_batch_to_jdbc(batch.limit(1), 8, url, "RECORDS", props)
     back = spark.read.jdbc(url, "RECORDS", properties=props)
     assert back.count() == 3 and back.where("batch_id = 7").count() == 2
+    with pytest.raises(Exception, match="NO_SUCH_COLUMN"):  # rows that can't be deleted must not be inserted again
+        sinks.append_batch_to_jdbc(batch, 7, url, "RECORDS", props, batch_column="NO_SUCH_COLUMN")
+    assert spark.read.jdbc(url, "RECORDS", properties=props).count() == 3
 
 
 def test_records_stream_to_table(spark, base):
@@ -117,7 +207,7 @@ def test_line_streams_batch_and_running_counts(spark):
     assert sorted(per_batch.values()) == [1, 1, 1, 2] and len({b for b, _ in per_batch}) == 2
     out2, ckpt2 = _tmp(), _tmp()
     jobs.running_count(stream_lines(spark, src, max_files=1), out2, ckpt2, available_now=True).awaitTermination()
-    assert {r.word: r["count"] for r in sinks.read_upserts(spark, out2, ["word"]).collect()} == {"a": 3, "b": 1, "c": 1}
+    assert {r.word: r["count"] for r in state.read_upserts(spark, out2, ["word"]).collect()} == {"a": 3, "b": 1, "c": 1}
 
 
 def test_window_sum_and_summary(spark):
