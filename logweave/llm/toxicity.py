@@ -24,6 +24,7 @@ from logweave.session import cut_lineage
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 STEM_CHARS = (4, 5)
+SUSPICIOUS = 0.2
 
 
 def word_features(word: str) -> tuple[int, ...]:
@@ -56,16 +57,16 @@ def document_features(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "label", distinct("text").alias("features"))
 
 
-def telling_features(docs: DataFrame, size: int) -> list[int]:
-    """The ``size`` features most over-represented in toxic documents, by how far their share of toxic
-    documents lies above the overall share, in standard errors."""
+def telling_features(docs: DataFrame, least: float) -> list[int]:
+    """The features whose share of toxic documents lies at least ``least`` standard errors above the overall
+    share. The labelled documents are few by construction, and so are their features."""
     share = docs.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < share < 1:
         return []
     found = (document_features(docs).select("label", F.explode("features").alias("feature")).groupBy("feature")
              .agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where("toxic >= 2"))
     excess = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
-    return [r[0] for r in found.orderBy(excess.desc(), "feature").limit(size).select("feature").collect()]
+    return [r[0] for r in found.where(excess >= least).orderBy(excess.desc(), "feature").select("feature").collect()]
 
 
 def train(bags: list[tuple[int, list[list[int]], int]], size: int, steps: int = 400, penalty: float = 0.02) -> tuple[float, np.ndarray]:
@@ -99,12 +100,12 @@ def train(bags: list[tuple[int, list[list[int]], int]], size: int, steps: int =
     return float(w[-1]), w[:-1]
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = 20_000, vocabulary: int = 512) -> SentenceModel:
-    """Learn from at most ``max_labelled`` labelled documents (drawn by a hash of their id); only their
-    ``vocabulary`` most telling features and sentence counts reach the driver. Without both labels
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = 20_000, least_excess: float = 2.0) -> SentenceModel:
+    """Learn from at most ``max_labelled`` labelled documents (drawn by a hash of their id); only the features that
+    stand out in toxic ones by ``least_excess`` standard errors, and sentence counts, reach the driver. Without both labels
     present nothing can be learnt and every text counts as clean."""
     sample = cut_lineage(labelled_sample(docs, labels, label, max_labelled))
-    chosen = telling_features(sample, vocabulary)
+    chosen = telling_features(sample, least_excess)
     index = {f: i for i, f in enumerate(chosen)}
 
     @F.pandas_udf("plain int, sizes array<int>, features array<int>")
@@ -129,21 +130,23 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled:
 
 def scorer(spark: SparkSession, model: SentenceModel) -> Callable[[Column], Column]:
     """A function from a text column to struct(score, starts, ends): the chance that some sentence is
-    toxic, and where in the text the sentences of 0.5 and more lie. Null and empty texts score 0."""
+    toxic, and where in the text the sentences of 0.5 and more lie. Sentences with a chance under SUSPICIOUS count
+    nothing, so a text isn't toxic for being long. Null and empty texts score 0."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("score double, starts array<int>, ends array<int>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bias = shared.value.bias
         known = Remembered(shared.value.word_weight, 400_000)
-        plain = math.log1p(math.exp(bias))  # minus the log of a plain sentence's chance to be clean
+        suspicious = math.log(SUSPICIOUS / (1 - SUSPICIOUS)) - bias
         for texts in batches:
             rows = []
             for t in texts:
                 toxic, starts, ends = 0.0, [], []
                 for s in SENTENCE.finditer(t or ""):
                     odds = sum(map(known.__getitem__, set(s[0].lower().split())))
-                    toxic += math.log1p(math.exp(min(bias + odds, 30.0))) if odds else plain
+                    if odds >= suspicious:
+                        toxic += math.log1p(math.exp(min(bias + odds, 30.0)))  # minus the log of its chance to be clean
                     if bias + odds >= 0:
                         starts.append(s.start())
                         ends.append(s.end())

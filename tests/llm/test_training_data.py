@@ -8,8 +8,11 @@ import html
 import math
 import os
 import random
+import re
+import time
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -258,6 +261,45 @@ def test_class_names_around_an_article_do_not_hide_it(spark):
     assert texts_of_pages(spark, pages) == texts(4)
 
 
+def test_class_names_inside_an_article_say_nothing(spark):
+    pages = [f"<nav>menu</nav><article><p class=widget>{t}</p><div class=search>{t} again</div></article><div class=search>Search {t}</div>" for t in texts(5)]
+    assert texts_of_pages(spark, pages) == [f"{t}\n{t} again" for t in texts(5)]
+
+
+def test_broken_and_very_long_pages_take_seconds():
+    started = time.process_time()
+    for broken in ("<a ", '<a "', "<!", "<!--", "<script>"):
+        wrappers.tokens(broken * 50_000)
+    wrappers.tokens("<div>" * 30_000 + "</p>" * 30_000)
+    draw = random.Random(4)
+    pages = ["".join(f"<div class=c{draw.randint(0, 500)}><p>{draw.random()}</p></div>" for _ in range(8_000)) for _ in range(2)]
+    merged = wrappers.wrapper_of(wrappers.tokens(pages[0])).merged(wrappers.wrapper_of(wrappers.tokens(pages[1])))
+    found = wrappers.Matcher(replace(merged, different=frozenset([b"1", b"2", b"3"]))).content(wrappers.tokens(pages[0]))
+    assert len(found) == 8_000 and time.process_time() - started < 60
+
+
+def test_a_wrapper_matches_like_a_regular_expression():
+    draw = random.Random(6)
+
+    def item(depth: int) -> wrappers.Item:
+        body = draw.choice("abc") if depth == 0 or draw.random() < 0.6 else tuple(item(depth - 1) for _ in range(draw.randint(1, 3)))
+        return wrappers.Item(body, draw.random() < 0.4, draw.random() < 0.4)
+
+    def written(i: wrappers.Item) -> str:
+        inner = i.body if isinstance(i.body, str) else f"(?:{''.join(map(written, i.body))})"
+        return f"(?:{inner}{'+' if i.many else ''}){'?' if i.optional else ''}"
+
+    for _ in range(300):
+        items = tuple(item(2) for _ in range(draw.randint(1, 4)))
+        matcher = wrappers.Matcher(wrappers.Wrapper(items, 1, frozenset(), None))
+        pattern = re.compile("".join(map(written, items)))
+        for _ in range(20):
+            text = "".join(draw.choices("abc", k=draw.randint(0, 6)))
+            path = matcher.match(list(text))
+            assert (path is not None) == bool(pattern.fullmatch(text))
+            assert path is None or [matcher.steps[s][0] for s in path] == list(text)
+
+
 def test_long_texts_of_every_page_are_the_templates(spark):
     notice = "We keep small files on your device to remember what you have chosen, and by reading on you agree that we do so."
     pages = [f"<div>{notice}</div><div><p>{t} {t}</p></div>" for t in texts(5)]
@@ -298,6 +340,16 @@ def test_classifiers_without_labels_and_with_odd_texts(spark):
     assert {r.s for r in good} == {0.5} and all(r.s.score < 0.5 for r in clean)
 
 
+def test_length_makes_no_text_toxic(spark):
+    docs = [(i, f"The {WORDS[i % 15]} stood by the {WORDS[i % 7]}. " * (1 + i % 5) + ("You grumblewort! " if i % 4 == 0 else ""), "x") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    score = toxicity.scorer(spark, toxicity.fit(documents(spark, [d[:2] for d in docs]), labels))
+    long = "The river stood by the stone. " * 100_000
+    clean, offending = (r.s for r in spark.createDataFrame([(long,), (long + "You grumblewort! " + long,)], "text string").select(score(F.col("text")).alias("s")).collect())
+    assert clean.score < 0.5 and not clean.starts
+    assert offending.score >= 0.5 and offending.starts == [len(long) - 1]
+
+
 def test_offending_sentences_are_located(spark):
     model = toxicity.SentenceModel(-8.0, {f: 12.0 for f in toxicity.word_features("grumblewort")})
     text = "A fine day. You grumblewort! Good night."
