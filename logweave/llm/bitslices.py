@@ -109,9 +109,12 @@ def search_block(block: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataF
 
 def build_index(vectors: DataFrame, rows_per_block: int) -> DataFrame:
     """One row for every block of about ``rows_per_block`` vectors (vec_id, vector) of one width: its sorted
-    ids and its slices. Blocks are dealt by a hash of the id."""
+    ids and its slices. Blocks are dealt by a hash of the id. Of rows that share an id and a width the one with the
+    smallest vector stays."""
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["vec_id"].duplicated().any():
+            rows = rows.assign(order=rows["vector"].map(tuple)).sort_values(["vec_id", "order"]).drop_duplicates("vec_id")
         rows = rows.sort_values("vec_id")
         planes, low = slice_rows(np.stack(rows["vector"].to_numpy()))
         return pd.DataFrame({"block": rows["block"].iloc[:1], "width": rows["width"].iloc[:1], "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()],
@@ -122,12 +125,13 @@ def build_index(vectors: DataFrame, rows_per_block: int) -> DataFrame:
     return dealt.groupBy("block", "width").applyInPandas(build, "block int, width int, ids binary, low long, slices binary")
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int, rows_per_block: int = 1 << 15, queries_per_batch: int = 256) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int, rows_per_block: int = 1 << 15, queries_per_batch: int = 2048) -> DataFrame:
     """The ``k`` highest inner products of every query with the other ``vectors``: query_id, rank, vec_id,
     score. Both tables hold (vec_id, vector array<long>); a query meets vectors of its own length only.
-    Ties go to the smaller vec_id. Every batch of queries meets every block of the index in a task step of
+    Ties go to the smaller vec_id. Of rows that share a vec_id the one with the smallest vector takes part. Every batch of queries meets every block of the index in a task step of
     bounded size; a block returns at most ``k`` rows a query. Empty tables give an empty result."""
     index = build_index(vectors, rows_per_block)
+    queries = queries.groupBy("vec_id", F.size("vector")).agg(F.min("vector").alias("vector"))
     batches = max(1, math.ceil(queries.count() / queries_per_batch))
     dealt = queries.select(F.col("vec_id").alias("query_id"), "vector", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(batches)).cast("int").alias("batch"))
     batched = dealt.groupBy("batch").agg(F.collect_list(F.struct("query_id", "vector")).alias("queries"))

@@ -45,7 +45,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     """(page_id, url, payload, digest, refers_to): refers_to is the smallest page_id with an equal payload,
     null for that page itself. Only ids and digests are shuffled unless the revisits are too many to broadcast."""
     payload = F.coalesce(F.col("html"), F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", base32_sha1(F.col("payload").cast("binary")))
+    rows = pages.where("page_id is not null").select("page_id", "url", payload.alias("payload")).withColumn("digest", base32_sha1(F.col("payload").cast("binary")))
     small = rows.select("page_id", "digest")
     first = small.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = small.join(first, "digest").where("page_id > refers_to").distinct()
@@ -77,7 +77,8 @@ def record_text(captured_at: str) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, records_per_archive: int = 4000, captured_at: str = "1970-01-01T00:00:00Z") -> None:
-    """Write a record for every row of ``pages`` (page_id, url, html; null html: empty payload). Every file
+    """Write a record for every row of ``pages`` (page_id, url, html; null html: empty payload). Rows without
+    page_id are left out, as a record is named by it. Every file
     is one gzip stream of at most ``records_per_archive`` records."""
     (with_revisits(pages).select(record_text(captured_at).alias("value")).write
      .option("compression", "gzip").option("lineSep", CRLF * 2).option("maxRecordsPerFile", records_per_archive).text(folder))

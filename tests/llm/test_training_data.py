@@ -154,6 +154,13 @@ def test_bit_sliced_search_is_exact(spark):
     assert bitslices.top_k(table.limit(0), table.limit(0), 3).isEmpty() and bitslices.top_k(table.limit(1), table.limit(1), 3).isEmpty()
 
 
+def test_repeated_vectors_take_one_rank(spark):
+    rows = [(0, [1, 1]), (0, [1, 1]), (1, [5, 5]), (1, [5, 5]), (1, [9, 9]), (2, [4, 4])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
+    found = bitslices.top_k(table, table.where("vec_id = 0"), 3).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 1, 10), (2, 2, 8)]
+
+
 def test_large_components_take_part_in_the_search(spark, tmp_path):
     def search(name: str, rows: list) -> list:
         spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
@@ -220,6 +227,12 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archive_pages(table.limit(0), f"file://{tmp_path}/none").isEmpty()
 
 
+def test_pages_without_an_id_are_not_archived(spark, tmp_path):
+    table = spark.createDataFrame([(None, "http://a.example/", "x"), (2, None, "x"), (3, None, None)], "page_id long, url string, html string")
+    assert sorted((r.page_id, r.record_type) for r in warc.archive_pages(table, f"{tmp_path}/a").collect()) == [(2, "response"), (3, "response")]
+    assert warc.archive_pages(table.limit(0), f"{tmp_path}/b").count() == 0
+
+
 def test_page_text_is_the_article(spark):
     def page(n: int, paragraphs: list[str]) -> str:
         body = "".join(f"<p>{html.escape(p)}</p>" for p in paragraphs)
@@ -357,6 +370,17 @@ def test_offending_sentences_are_located(spark):
     assert row.score > 0.9 and [text[a:b].strip() for a, b in zip(row.starts, row.ends)] == ["You grumblewort!"]
 
 
+def test_near_duplicate_stage_keeps_one_row_of_each_document(spark):
+    long = " ".join(WORDS * 4)
+    rows = [(1, long, "a"), (1, long, "a"), (2, long, "b"), (4, "something else entirely, you see", "d"),
+            (None, "lost text", "e"), (None, "lost text", "f"), (None, "other text", "g"), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, (r.text or "")[:10]) for r in kept.collect()) == sorted(
+        [(0, "lost text"), (0, "other text"), (1, long[:10]), (4, "something "), (5, "")])
+
+
 def test_pipeline_packs_what_the_stages_keep(spark, base):
     docs = load_documents(spark, base)
     for _, stage in corpus_pipeline.STAGES[:-1]:
