@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm import packing, quality, simhash, toxicity
@@ -32,11 +32,15 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near-duplicates keep the document with the smallest id. Rows that share an id are
-    one document, as are rows without an id and with one fingerprint group."""
+    """Of every group of near-duplicates keep the document with the smallest id. Rows that share an id are one
+    document, of which one row stays, and so are rows without an id and with equal texts; those are compared with no
+    others."""
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
     copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    # The join has already brought rows of one id together.
+    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.sha2("text", 256))).orderBy(F.xxhash64(*docs.columns))
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_copy", F.row_number().over(same))
+    return kept.where("_copy = 1").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
