@@ -91,24 +91,30 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return left.join(right, on, "inner")
 
 
-def _filled(joined: DataFrame, keys: Sequence[str], fill: str | None) -> DataFrame:
+def _outer_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str, fill: str | None) -> DataFrame:
+    """Each side brings a flag, whose absence tells an unmatched row from one that holds nulls."""
+    keys = [on] if isinstance(on, str) else list(on)
     if fill is None:
-        return joined
-    return joined.select(*[F.col(c) if c in keys else F.coalesce(F.col(c).cast("string"), F.lit(fill)).alias(c)
-                           for c in joined.columns])
+        return left.join(right, keys, how)
+    joined = left.withColumn("_left", F.lit(True)).join(right.withColumn("_right", F.lit(True)), keys, how)
+
+    def filled(columns: Sequence[str], flag: str) -> list[Column]:
+        return [F.when(F.col(flag), F.col(c).cast("string")).otherwise(fill).alias(c) for c in columns if c not in keys]
+
+    own = filled(left.columns, "_left") if how == "full" else [F.col(c) for c in left.columns if c not in keys]
+    return joined.select(*keys, *own, *filled(right.columns, "_right"))
 
 
 def left_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], fill: str | None = "-") -> DataFrame:
-    """Left outer join; right-side columns of unmatched rows become ``fill`` (as text)."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return _filled(left.join(right, keys, "left"), keys, fill)
+    """Left outer join; right-side columns are text and become ``fill`` in unmatched rows. Nulls of matched rows
+    stay null. With ``fill`` the two sides must not share a column beside the keys."""
+    return _outer_join(left, right, on, "left", fill)
 
 
 def full_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], fill: str | None = "-") -> DataFrame:
-    """Full outer join; the key comes from whichever side exists (USING join), the
-    missing side's columns become ``fill``."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return _filled(left.join(right, keys, "full"), keys, fill)
+    """Full outer join; the key comes from whichever side exists (USING join). Other columns are text, and those of
+    the missing side become ``fill``."""
+    return _outer_join(left, right, on, "full", fill)
 
 
 def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -148,9 +154,11 @@ def share_of_total(df: DataFrame, key: str, group: Sequence[str] = (), scale: in
     """Rows per ``key`` (within ``group``) over all rows of the group, times ``scale``.
     The ratio is taken after aggregating, over a handful of rows per group."""
     counts = df.groupBy(*group, key).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy(*group)) if group else F.sum("count").over(Window.partitionBy())
-    numer = F.col("count") * scale if scale != 1 else F.col("count")
-    return counts.withColumn(out, numer.cast("double") / total)
+    numer = (F.col("count") * scale).cast("double")
+    if group:
+        return counts.withColumn(out, numer / F.sum("count").over(Window.partitionBy(*group)))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))  # one row, so no key has to move
+    return counts.join(F.broadcast(total)).withColumn(out, numer / F.col("_total")).drop("_total")
 
 
 def count_records(df: DataFrame, name: str = "records") -> tuple[DataFrame, Observation]:

@@ -24,6 +24,22 @@ def test_joins_with_fill(spark):
     assert relational.cross_join(left.limit(2), right.limit(3)).count() == 6
 
 
+def test_joins_fill_unmatched_rows_only(spark):
+    left = spark.createDataFrame([(1, None), (2, "a"), (3, None)], "k int, l string")
+    right = spark.createDataFrame([(1, 7), (2, None), (4, None)], "k int, r int")
+    assert {tuple(r) for r in relational.left_join(left, right, "k").collect()} == {(1, None, "7"), (2, "a", None), (3, None, "-")}
+    assert {tuple(r) for r in relational.full_join(left, right, "k").collect()} == {
+        (1, None, "7"), (2, "a", None), (3, None, "-"), (4, "-", None)}
+    assert {tuple(r) for r in relational.full_join(left, right, "k", fill=None).collect()} == {(1, None, 7), (2, "a", None), (3, None, None), (4, None, None)}
+
+
+def test_share_of_total(spark):
+    table = spark.createDataFrame([("x", 1), ("x", 1), ("y", 1), ("x", 2)], "key string, year int")
+    assert {(r.key, r["count"], r.share) for r in relational.share_of_total(table, "key", scale=100).collect()} == {("x", 3, 75.0), ("y", 1, 25.0)}
+    by_year = relational.share_of_total(table.where("year = 1"), "key", ["year"]).collect()
+    assert {(r.key, round(r.share, 3)) for r in by_year} == {("x", 0.667), ("y", 0.333)}
+
+
 def test_word_count_and_distinct(spark):
     df = spark.createDataFrame([("a,b",), ("a,c",), ("c,c",)], "line string")
     got = {r.word: r["count"] for r in relational.word_count(df, "line", ",").collect()}
