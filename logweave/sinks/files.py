@@ -3,9 +3,11 @@ tables, search-index documents and small chart payloads."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.sizing import row_count_at_most
@@ -48,22 +50,56 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     writer.jdbc(url, table, properties=properties or {})
 
 
+@contextmanager
+def database(spark: SparkSession, url: str, properties: dict | None = None) -> Iterator[Any]:
+    """A connection from the driver, for single statements."""
+    jvm, props = spark.sparkContext._jvm, spark.sparkContext._jvm.java.util.Properties()
+    for key, value in (properties or {}).items():
+        if key == "driver":
+            jvm.java.lang.Class.forName(value)
+        else:
+            props.setProperty(key, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        yield connection
+    finally:
+        connection.close()
+
+
+def table_exists(connection: Any, table: str) -> bool:
+    """Databases differ in how they store unquoted names, so all three spellings count."""
+    *schema, name = table.replace('"', "").split(".")
+    return any(connection.getMetaData().getTables(None, spell(schema[-1]) if schema else None, spell(name), None).next()
+               for spell in (str, str.upper, str.lower))
+
+
+def delete_rows(spark: SparkSession, url: str, table: str, column: str, value: str | int, properties: dict | None = None) -> bool:
+    """Delete the rows whose ``column`` equals ``value``; False if there is no such table. Any other error is
+    raised: rows that stay behind would be there twice once they are inserted again."""
+    with database(spark, url, properties) as connection:
+        if not table_exists(connection, table):
+            return False
+        statement = connection.prepareStatement(f'DELETE FROM {table} WHERE "{column}" = ?')
+        statement.setObject(1, value)
+        statement.executeUpdate()
+        statement.close()
+        return True
+
+
 def ensure_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
                  column_types: str | None = None) -> None:
     """Create ``table`` with ``df``'s columns when it does not exist yet (no rows written)."""
-    from logweave.streaming.sinks import jdbc_execute
-
-    if not jdbc_execute(df.sparkSession, url, f"SELECT 1 FROM {table} WHERE 1 = 0", properties):
+    with database(df.sparkSession, url, properties) as connection:
+        exists = table_exists(connection, table)
+    if not exists:
         write_jdbc(df.limit(0), url, table, properties, mode="append", column_types=column_types)
 
 
 def replace_day_rows(df: DataFrame, url: str, table: str, day: str, properties: dict | None = None,
                      day_column: str = "day") -> None:
     """Replace one day's rows of a statistics table: delete the day, then append."""
-    from logweave.streaming.sinks import jdbc_execute
-
-    if not jdbc_execute(df.sparkSession, url, f"DELETE FROM {table} WHERE \"{day_column}\" = '{day}'", properties):
-        raise RuntimeError(f"could not clear day {day} of {table} (does the table exist with a text {day_column} column?)")
+    if not delete_rows(df.sparkSession, url, table, day_column, day, properties):
+        raise RuntimeError(f"could not clear day {day}: there is no table {table}")
     write_jdbc(df.where(F.col(day_column) == day), url, table, properties)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweave.functions.timefmt import render
 from logweave.operators.prefix import running_aggregate
+from logweave.sinks.files import delete_rows
 from logweave.streaming.state import BATCH, write_batch_delta
 
 
@@ -53,33 +54,11 @@ def increment_counters(stream: DataFrame, path: str, checkpoint: str, trigger: s
         lambda b, i: write_batch_delta(b, i, path)).start()
 
 
-def delete_batch(spark: SparkSession, url: str, table: str, column: str, batch_id: int, properties: dict | None = None) -> None:
-    """Delete the rows of one batch from a database table, if there is such a table. Any error is raised: rows
-    that stay behind would be there twice once the batch is inserted again."""
-    jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in (properties or {}).items():
-        if k != "driver":
-            props.setProperty(k, v)
-    if properties and "driver" in properties:
-        jvm.java.lang.Class.forName(properties["driver"])
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
-    try:
-        schema, name = table.split(".", 1) if "." in table else (None, table)
-        spellings = {name, name.upper(), name.lower()}  # databases differ in how they store unquoted names
-        if any(conn.getMetaData().getTables(None, schema, n.strip('"'), None).next() for n in spellings):
-            statement = conn.createStatement()
-            statement.executeUpdate(f'DELETE FROM {table} WHERE "{column}" = {int(batch_id)}')
-            statement.close()
-    finally:
-        conn.close()
-
-
 def append_batch_to_jdbc(batch: DataFrame, batch_id: int, url: str, table: str,
                          properties: dict | None = None, batch_column: str = BATCH) -> None:
     """Idempotent append: delete the rows tagged with this batch id, then insert the
     batch tagged with it (one transaction per partition, batched inserts)."""
-    delete_batch(batch.sparkSession, url, table, batch_column, batch_id, properties)
+    delete_rows(batch.sparkSession, url, table, batch_column, int(batch_id), properties)
     (batch.withColumn(batch_column, F.lit(batch_id).cast("long"))
      .write.mode("append").option("batchsize", 1000).jdbc(url, table, properties=properties or {}))
 
@@ -97,7 +76,8 @@ def stream_to_jdbc(stream: DataFrame, url: str, table: str, checkpoint: str, pro
 def write_sized_files(lines: DataFrame, batch_id: int, path: str, order: Sequence[str], max_bytes: int, folders: Sequence[str] = ()) -> None:
     """Write ``lines`` (value, order columns, folder columns) as text under ``path``, by folder in ``order``. A file
     is closed with the line that brings it to ``max_bytes``; the running total of bytes assigns lines to files, so
-    a large folder is written by many tasks. A retried batch replaces its own files."""
+    a large folder is written by many tasks. A retried batch replaces its own files.
+    Spark reads the name of a file's folder as the column ``file``."""
     lines = lines.persist()
     try:
         sized = lines.withColumn("_bytes", F.octet_length("value") + 1)

@@ -85,7 +85,7 @@ def test_owner_stream_and_pipe_export(spark, base):
     out2, ckpt2 = _tmp(), _tmp()
     jobs.location_pipe_export(spark, base, out2, ckpt2, glob="location_lines.parquet",
                               available_now=True).awaitTermination()
-    assert _rows(spark.read.text(out2)) == _rows(location.location_pipe_export(spark, base).select("text"))
+    assert _rows(spark.read.text(out2).select("value")) == _rows(location.location_pipe_export(spark, base).select("text"))
 
 
 def test_event_body_stream_equals_batch(spark, base):
