@@ -8,14 +8,15 @@ whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.observation import Observation
 
 from logweave.functions import agents
 from logweave.functions.text import digits_to_long, piece, split_all, split_drop_trailing
-from logweave.functions.timefmt import parse_access_time, render
+from logweave.functions.timefmt import parse_access_time, parse_plain_time, render
+from logweave.operators.chunks import running_values
 from logweave.operators.ordering import top_k, top_n_per_group
 from logweave.operators.ranges import attach_ip_range
 from logweave.operators.relational import accepted, rejected
@@ -97,13 +98,16 @@ def access_rejects(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     return distinct_records(parsed.select("offset", "line", F.col("error").alias("reason")))
 
 
-def _clean_with_errors(lines: DataFrame, ranges: DataFrame, zone: str) -> DataFrame:
-    parsed = parse_access_lines(lines, zone)
+def content_records(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Access records with the content that their URL names, plus ``error``."""
     cms_type, cms_id, cms_error = content_of_url("_cms")
-    with_pieces = parsed.withColumn("_cms", cms_pieces("url"))
-    typed = with_pieces.select(
+    return parse_access_lines(lines, zone).withColumn("_cms", cms_pieces("url")).select(
         "offset", "line", "url", cms_type.alias("cms_type"), cms_id.alias("cms_id"), "traffic", "ip", "time",
         F.coalesce(F.col("error"), cms_error).alias("error"))
+
+
+def _clean_with_errors(lines: DataFrame, ranges: DataFrame, zone: str) -> DataFrame:
+    typed = content_records(lines, zone)
     located = attach_ip_range(typed, "ip", ranges, keep=["city"], record_key=["offset"])
     return located.drop("range_id").withColumn(
         "day", F.concat(F.substring("time", 1, 4), F.substring("time", 6, 2), F.substring("time", 9, 2)))
@@ -280,6 +284,31 @@ def access_log_clean(spark: SparkSession, base: str, zone: str = "UTC") -> DataF
     return load_clean(spark, base, zone)
 
 
+def concurrent_viewers(spark: SparkSession, base: str) -> DataFrame:
+    """Video views begun in each UTC hour and the most that ran at one moment of it. A view runs for the video's length."""
+    viewed = distinct_records(accepted(content_records(load(spark, base, "access_lines"))).where(F.col("cms_type") == "video").select(
+        "offset", "cms_id", F.unix_seconds(parse_plain_time("time")).alias("start")))
+    videos = load(spark, base, "content_catalog").where(F.col("duration_s") > 0).select("cms_id", F.col("duration_s").cast("long"))
+    views = viewed.join(videos, "cms_id").groupBy("start", (F.col("start") + F.col("duration_s")).alias("end")).agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+
+    def moment(at: Column, change: Column, started: Column) -> Column:
+        return F.struct(at.alias("at"), change.alias("change"), started.alias("started"))
+
+    def hour(at: Column) -> Column:
+        return at - F.pmod(at, F.lit(3600).cast("long"))
+
+    # Every hour that a view reaches has a moment at its start, so that views of earlier hours count there.
+    hours = F.transform(F.sequence(hour(F.col("start")), hour(F.col("end") - 1), F.lit(3600).cast("long")), lambda h: moment(h, none, none))
+    moments = views.select(F.inline(F.concat(F.array(
+        moment(F.col("start"), F.col("n"), F.col("n")), moment(F.col("end"), -F.col("n"), none)), hours)))
+    changes = moments.groupBy("at").agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+    running = running_values(changes, "at", 3600, {"running": ([], "sum", F.col("change"))})
+    peaks = running.groupBy(F.timestamp_seconds(hour(F.col("at"))).alias("hour_start")).agg(
+        F.sum("started").alias("started"), F.max("running").alias("peak"))
+    return peaks.where(F.col("peak") > 0)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 ACCESS_RECORDS_SQL = r"""
@@ -396,3 +425,13 @@ def publish_daily_stats(spark: SparkSession, clean_path: str, day: str, url: str
             files_sink.replace_day_rows(rows, url, table, day, properties)
     finally:
         clean.unpersist()
+
+CONCURRENT_VIEWERS_SQL = """
+WITH v AS (SELECT CAST(epoch(strptime("time", '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS s, s + duration_s AS e
+           FROM (""" + CLEAN_ACCESS_SQL + """) a JOIN content_catalog c USING (cms_id) WHERE a.cms_type = 'video' AND duration_s > 0),
+h AS (SELECT DISTINCT unnest(range(s // 3600, (e - 1) // 3600 + 1)) * 3600 AS h FROM v),
+m AS (SELECT h AS t FROM h UNION SELECT s FROM v),
+n AS (SELECT t, count(*) AS n FROM m JOIN v ON v.s <= m.t AND v.e > m.t GROUP BY t)
+SELECT make_timestamp(h * 1000000) AS hour_start, (SELECT count(*) FROM v WHERE v.s // 3600 * 3600 = h) AS started, max(n) AS peak
+FROM h JOIN n ON n.t // 3600 * 3600 = h GROUP BY h
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.chunks import number_visits, running_values
 from logweave.operators.ordering import top_n_per_group
 from logweave.operators.prefix import running_aggregate
 from logweave.sources.tables import load
@@ -141,20 +142,11 @@ FROM user_behavior
 # ---------------------------------------------------------------- visits and purchases
 
 def sessions(events: DataFrame, gap: int = 1800) -> DataFrame:
-    """Visits of every user: a new one starts more than ``gap`` seconds after the user's previous event.
-
-    Equal (user, second, item) rows are counted before the window, so that a user's partition holds at most
-    the items of each second, however often events repeat."""
-    counted = events.groupBy("user_id", "ts", "item_id").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("behavior") == "pv").alias("views"),
+    """Visits of every user: a new one starts more than ``gap`` seconds after the user's previous event."""
+    return number_visits(events, ["user_id"], "ts", gap, out="session_no").groupBy("user_id", "session_no").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("events"),
+        F.count_distinct("item_id").alias("items"), F.count_if(F.col("behavior") == "pv").alias("views"),
         F.count_if(F.col("behavior") == "buy").alias("purchases"))
-    in_time = Window.partitionBy("user_id").orderBy("ts", "item_id")
-    starts = (F.col("ts") - F.lag("ts").over(in_time) > gap) | F.lag("ts").over(in_time).isNull()
-    numbered = counted.withColumn("_starts", starts.cast("long")).withColumn(
-        "session_no", F.sum("_starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("user_id", "session_no").agg(
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("events").alias("events"),
-        F.count_distinct("item_id").alias("items"), F.sum("views").alias("views"), F.sum("purchases").alias("purchases"))
 
 
 def user_sessions(spark: SparkSession, base: str, gap: int = 1800) -> DataFrame:
@@ -187,6 +179,31 @@ def items_bought_together(spark: SparkSession, base: str, n: int = 5) -> DataFra
         "item_id", F.col("rank").cast("int").alias("rank"), "other_item_id", "buyers_both", (F.col("buyers_both") / F.col("buyers")).alias("share"))
 
 
+def purchase_journeys(spark: SparkSession, base: str) -> DataFrame:
+    """Every purchase with the views, carts and favourites of the item by the same user since they last bought it, and
+    the seconds from the first of those to the purchase."""
+    events = load(spark, base, "user_behavior").where(F.col("behavior").isin("pv", "cart", "fav", "buy"))
+    key = ["user_id", "item_id"]
+    moments = events.groupBy(*key, "ts").agg(
+        F.count_if(F.col("behavior") == "buy").alias("buys"), F.count_if(F.col("behavior") == "pv").alias("views"),
+        F.count_if(F.col("behavior") == "cart").alias("carts"), F.count_if(F.col("behavior") == "fav").alias("favs"))
+    bought = F.when(F.col("buys") > 0, F.col("ts"))
+    led = running_values(moments, "ts", 86_400, {"bought_ts": (key, "min", bought)}, backwards=True).where("bought_ts IS NOT NULL")
+    touched = F.min(F.when(F.col("views") + F.col("carts") + F.col("favs") > 0, F.col("ts")))
+    return led.groupBy(*key, "bought_ts").agg(
+        F.sum("views").alias("views"), F.sum("carts").alias("carts"), F.sum("favs").alias("favs"),
+        (F.col("bought_ts") - touched).alias("seconds_to_buy"))
+
+
+PURCHASE_JOURNEYS_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id, ts FROM user_behavior WHERE behavior = 'buy'),
+t AS (SELECT t.user_id, t.item_id, t.ts, t.behavior, b.ts AS bought_ts FROM user_behavior t
+      ASOF JOIN b ON t.user_id = b.user_id AND t.item_id = b.item_id AND t.ts <= b.ts WHERE t.behavior IN ('pv', 'cart', 'fav'))
+SELECT b.user_id, b.item_id, b.ts AS bought_ts, count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'cart') AS carts,
+       count(*) FILTER (behavior = 'fav') AS favs, b.ts - min(t.ts) AS seconds_to_buy
+FROM b LEFT JOIN t ON t.user_id = b.user_id AND t.item_id = b.item_id AND t.bought_ts = b.ts GROUP BY b.user_id, b.item_id, b.ts
+"""
+
 USER_SESSIONS_SQL = """
 WITH marked AS (SELECT *, coalesce(ts - lag(ts) OVER w > 1800, true) AS starts FROM user_behavior WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
 numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING)::BIGINT AS session_no FROM marked)

@@ -9,7 +9,7 @@ third of all lines) is spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -252,6 +252,36 @@ def cdn_lines_to_topic(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
+# ---------------------------------------------------------------- quotas
+
+QUOTA_LEVELS = (100_000, 1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
+
+
+def levels_passed(levels: Sequence[int], before: F.Column, after: F.Column) -> F.Column:
+    """The levels above ``before`` and not above ``after``, as an array."""
+    return F.filter(F.array(*[F.lit(n).cast("long") for n in levels]), lambda n: (before < n) & (n <= after))
+
+
+def traffic_quota_alerts(spark: SparkSession, base: str, levels: Sequence[int] = QUOTA_LEVELS) -> DataFrame:
+    """The record at which an owner's traffic since the start of the log reaches each quota level. Totals per minute of
+    arrival tell the minutes in which that happens; only their records are put in order."""
+    owned = tag_owners(load_valid_e(spark, base), load(spark, base, "domain_owners")).where("owner_id IS NOT NULL").select(
+        "owner_id", floor_time("arrival_ts", 60).alias("minute"), "arrival_ts", "offset", "traffic")
+    so_far = F.sum("after").over(Window.partitionBy("owner_id").orderBy("minute"))
+    minutes = owned.groupBy("owner_id", "minute").agg(F.sum("traffic").alias("after"))
+    passing = minutes.select("owner_id", "minute", (so_far - F.col("after")).alias("before"),
+                             levels_passed(levels, so_far - F.col("after"), so_far).alias("levels")).where(F.size("levels") > 0)
+    within = Window.partitionBy("owner_id", "minute").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    counted = owned.join(passing, ["owner_id", "minute"]).withColumn("total", F.col("before") + F.sum("traffic").over(within))
+    return quota_alerts(counted, levels)
+
+
+def quota_alerts(counted: DataFrame, levels: Sequence[int] = QUOTA_LEVELS) -> DataFrame:
+    """One row per quota level that a record's traffic takes its owner's ``total`` to or beyond."""
+    passed = levels_passed(levels, F.col("total") - F.col("traffic"), F.col("total"))
+    return counted.select("owner_id", F.explode(passed).alias("level"), "offset", F.col("arrival_ts").alias("arrived_at"), "total")
+
+
 # ---------------------------------------------------------------- billing
 
 SLOT_SECONDS = 300
@@ -375,3 +405,10 @@ s AS (SELECT owner_id, CAST(epoch(seen) AS BIGINT) // 300 AS slot, strftime(min(
 SELECT owner_id, month, sum(t)::BIGINT AS traffics, max(t) AS peak, coalesce(list(t ORDER BY t DESC)[1 + (any_value(days) * 288 // 20)::INT], 0) AS billed
 FROM s GROUP BY 1, 2
 """
+
+TRAFFIC_QUOTA_ALERTS_SQL = """
+WITH r AS (SELECT owner_id, "offset", arrival_ts, traffic, sum(traffic) OVER (PARTITION BY owner_id ORDER BY arrival_ts, "offset")::BIGINT AS total
+           FROM (""" + VALID_E_SQL + """) e JOIN (""" + CURRENT_OWNERS_SQL + """) o USING (domain) WHERE owner_id IS NOT NULL)
+SELECT owner_id, level, "offset", arrival_ts AS arrived_at, total FROM r, (SELECT (10 ** n)::BIGINT AS level FROM range(5, 10) t(n))
+WHERE total - traffic < level AND level <= total
+"""

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import digits_to_int, piece, signed_int, split_all, split_drop_trailing
-from logweave.functions.timefmt import day_key, floor_time, valid_wall_clock
+from logweave.functions.timefmt import day_key, floor_time, parse_plain_time, render, valid_wall_clock
+from logweave.operators.chunks import busiest_spans, number_visits
 from logweave.operators.ordering import top_n_per_group
 from logweave.operators.relational import accepted, rejected
 from logweave.operators.sizing import broadcast_if_small
@@ -57,6 +58,12 @@ def valid_clicks(lines: DataFrame) -> DataFrame:
     return distinct_records(parsed.select(*CLICK_COLUMNS))
 
 
+def all_clicks(lines: DataFrame) -> DataFrame:
+    """Valid records of any course, 0 included, one per offset, with ``seconds``: their time as a whole number."""
+    parsed = accepted(parse_click_lines(lines)).withColumn("seconds", F.unix_seconds(parse_plain_time("time")))
+    return distinct_records(parsed.select("offset", "ip", "seconds", "day", "referrer", "course_id"))
+
+
 def click_rejects(lines: DataFrame) -> DataFrame:
     parsed = rejected(parse_click_lines(lines))
     return distinct_records(parsed.select("offset", "line", F.col("error").alias("reason")))
@@ -180,9 +187,50 @@ def click_course_names_left_join(spark: SparkSession, base: str) -> DataFrame:
     return named.select("course_id", "name", "clicks")
 
 
+# ---------------------------------------------------------------- visitors
+
+def client_peak_clicks(spark: SparkSession, base: str, seconds: int = 60) -> DataFrame:
+    """Every client address with its clicks and the most of them within ``seconds``, to find addresses to block."""
+    peaks = busiest_spans(all_clicks(load(spark, base, "click_lines")), ["ip"], "seconds", seconds)
+    return peaks.select("ip", F.col("events").alias("clicks"), "peak",
+                        render(F.timestamp_seconds("peak_start"), "yyyy-MM-dd HH:mm:ss").alias("peak_start"))
+
+
+def visit_sources(spark: SparkSession, base: str, gap: int = 1800) -> DataFrame:
+    """Visits and their clicks per day and site that brought the visitor. A visit ends after ``gap`` idle seconds, and its
+    first click decides its day and site ('' without a referrer)."""
+    clicks = all_clicks(load(spark, base, "click_lines")).withColumn("source", referrer_host())
+    visits = number_visits(clicks, ["ip"], "seconds", gap).groupBy("ip", "visit").agg(
+        F.min(F.struct("seconds", "offset", "day", "source")).alias("first"), F.count(F.lit(1)).alias("clicks"),
+        F.count_if(F.col("course_id") != 0).alias("course_clicks"))
+    return visits.groupBy("first.day", "first.source").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("clicks").alias("clicks"), F.sum("course_clicks").alias("course_clicks"),
+        F.count_if(F.col("clicks") == 1).alias("single"))
+
+
+def search_phrase(referrer: str = "referrer") -> F.Column:
+    """The first query value of a referring URL as a reader would type it: decoded, in lower case, single spaces. A value
+    with a broken escape or bytes that are no UTF-8 stays encoded; '' where there is none."""
+    raw = F.regexp_extract(referrer, r"^[^?]*\?[^=]*=([^&#]*)", 1)
+    decoded = F.try_url_decode(raw)
+    # The decoder puts U+FFFD for bytes that are no UTF-8; the phrase itself may hold the same sign.
+    unknown = F.regexp_count(decoded, F.lit("\ufffd")) > F.regexp_count(raw, F.lit("(?i)\ufffd|%EF%BF%BD"))
+    broken = raw.rlike("%(?![0-9A-Fa-f]{2})") | decoded.isNull() | unknown
+    text = F.lower(F.when(broken, raw).otherwise(decoded))
+    return F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " "))
+
+
+def search_phrase_courses(spark: SparkSession, base: str) -> DataFrame:
+    """Courses that visitors open after each search phrase, most clicked first."""
+    found = valid_clicks(load(spark, base, "click_lines")).where(referrer_host() != "").withColumn("phrase", search_phrase())
+    counts = found.where(F.col("phrase") != "").groupBy("phrase", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
+    order = Window.partitionBy("phrase").orderBy(F.desc("clicks"), "course_id")
+    return counts.withColumn("rank", F.row_number().over(order))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
-VALID_CLICKS_SQL = r"""
+CLICK_RECORDS_SQL = r"""
 WITH d AS (SELECT "offset", any_value(line) AS line, any_value(arrival_ts) AS arrival_ts FROM click_lines GROUP BY "offset"),
 p AS (SELECT "offset", arrival_ts, string_split(line, chr(9)) AS s FROM d),
 q AS (SELECT *, s[2] AS t, s[3] AS req, s[4] AS st, s[5] AS referrer,
@@ -192,11 +240,31 @@ r AS (SELECT *, CASE WHEN starts_with(path, '/class') THEN
                   CASE WHEN regexp_full_match(regexp_extract(string_split(regexp_replace(path, '/+$', ''), '/')[3], '^(.*)\.[^.]*$', 1), '[0-9]+')
                        THEN try_cast(regexp_extract(string_split(regexp_replace(path, '/+$', ''), '/')[3], '^(.*)\.[^.]*$', 1) AS INTEGER) END
                   ELSE 0 END AS course_id FROM q)
-SELECT "offset", arrival_ts, referrer, course_id, replace(substr(t, 1, 10), '-', '') AS day FROM r
+SELECT "offset", arrival_ts, s[1] AS ip, strptime(t, '%Y-%m-%d %H:%M:%S') AS "time", referrer, course_id, replace(substr(t, 1, 10), '-', '') AS day FROM r
 WHERE len(s) >= 5 AND regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
   AND try_strptime(t, '%Y-%m-%d %H:%M:%S') IS NOT NULL
   AND regexp_full_match(st, '[+-]?[0-9]+') AND try_cast(st AS INTEGER) IS NOT NULL
-  AND path IS NOT NULL AND course_id IS NOT NULL AND course_id <> 0
+  AND path IS NOT NULL AND course_id IS NOT NULL
+"""
+
+VALID_CLICKS_SQL = 'SELECT "offset", arrival_ts, referrer, course_id, day FROM (' + CLICK_RECORDS_SQL + ") WHERE course_id <> 0"
+
+CLIENT_PEAK_CLICKS_SQL = """
+WITH c AS (SELECT ip, "time", count(*) OVER (PARTITION BY ip ORDER BY "time" RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n
+           FROM (""" + CLICK_RECORDS_SQL + """))
+SELECT ip, count(*) AS clicks, max(n) AS peak, strftime(arg_max("time", (n, -epoch("time"))), '%Y-%m-%d %H:%M:%S') AS peak_start FROM c GROUP BY ip
+"""
+
+VISIT_SOURCES_SQL = """
+WITH m AS (SELECT *, coalesce(epoch("time") - lag(epoch("time")) OVER w > 1800, true)::INT AS starts,
+                  regexp_replace(replace(referrer, '//', '/'), '/+$', '') AS site
+           FROM (""" + CLICK_RECORDS_SQL + """) WINDOW w AS (PARTITION BY ip ORDER BY "time", "offset")),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY ip ORDER BY "time", "offset") AS visit,
+             CASE WHEN len(string_split(site, '/')) > 2 THEN string_split(site, '/')[2] ELSE '' END AS host FROM m),
+v AS (SELECT arg_min(day, ("time", "offset")) AS day, arg_min(host, ("time", "offset")) AS source, count(*) AS clicks,
+             count(*) FILTER (course_id <> 0) AS course_clicks FROM n GROUP BY ip, visit)
+SELECT day, source, count(*) AS visits, sum(clicks)::BIGINT AS clicks, sum(course_clicks)::BIGINT AS course_clicks,
+       count(*) FILTER (clicks = 1) AS single FROM v GROUP BY 1, 2
 """
 
 COURSE_CLICKS_SQL = """

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.chunks import number_visits
 from logweave.sources.tables import load
 
 # Inclusive upper bounds of the PM2.5 bands 1..6; anything above is band 7.
@@ -65,6 +66,24 @@ def as_documents(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*df.columns)).alias("value"))
 
 
+def pollution_episodes(spark: SparkSession, base: str, limit: int = PM25_BOUNDS[2]) -> DataFrame:
+    """Unbroken runs of hours above ``limit`` at each site, with their highest and average reading."""
+    hour = F.try_make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))
+    readings = load(spark, base, "air_readings").select("site", "value", (F.unix_seconds(hour) / 3600).cast("long").alias("at"))
+    high = readings.where(F.col("at").isNotNull()).groupBy("site", "at").agg(F.max("value").alias("value")).where(F.col("value") > limit)
+    runs = number_visits(high, ["site"], "at", 1, chunk=744).groupBy("site", "visit").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("hours"), F.max("value").alias("peak"), F.avg("value").alias("mean"))
+    return runs.select("site", F.timestamp_seconds(F.col("first") * 3600).alias("start_hour"),
+                       F.timestamp_seconds(F.col("last") * 3600).alias("end_hour"), "hours", "peak", "mean")
+
+
+POLLUTION_EPISODES_SQL = """
+WITH h AS (SELECT site, try_strptime(printf('%04d-%02d-%02d %02d', year, month, day, hour), '%Y-%m-%d %H') AS t, max(value) AS value
+           FROM air_readings GROUP BY 1, 2),
+r AS (SELECT *, t - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY site ORDER BY t) AS run FROM h WHERE value > 150 AND t IS NOT NULL)
+SELECT site, min(t) AS start_hour, max(t) AS end_hour, count(*) AS hours, max(value) AS peak, avg(value) AS mean FROM r GROUP BY site, run
+"""
+
 AIR_QUALITY_SQL = """
 WITH b AS (SELECT year, CASE WHEN value >= 0 AND value <= 50 THEN 1 WHEN value <= 100 THEN 2 WHEN value <= 150 THEN 3
                              WHEN value <= 200 THEN 4 WHEN value <= 300 THEN 5 WHEN value <= 500 THEN 6 ELSE 7 END AS band
