@@ -12,7 +12,7 @@ an offset is released once the watermark passes it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -229,6 +229,29 @@ def cdn_running_traffic(spark: SparkSession, folder: str, out: str, checkpoint:
     return sinks._start(cdn_records(spark, folder, glob, max_files), checkpoint, None, None, available_now).foreachBatch(write).start()
 
 
+def traffic_quota_alerts(spark: SparkSession, folder: str, owners: DataFrame, out: str, checkpoint: str,
+                         levels: Sequence[int] = cdn.QUOTA_LEVELS, glob: str | None = None, available_now: bool = False,
+                         max_files: int | None = None) -> StreamingQuery:
+    """Alert once when an owner's running traffic reaches a quota level, at the record that takes it there. Totals are
+    handed from batch to batch, also across restarts, and a retried batch replaces its own alerts. Batches must come in
+    arrival order. Read it with :func:`read_quota_alerts`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        valid = accepted(cdn.parse_cdn_lines(batch)).where(F.col("level") == "E")
+        owned = cdn.tag_owners(valid, owners).where("owner_id IS NOT NULL").select("owner_id", "offset", "arrival_ts", "traffic").persist()
+        try:
+            running = state.continue_running(owned, batch_id, f"{out}/_totals", "traffic", cdn.ARRIVAL_ORDER, ["owner_id"], out="total")
+            state.write_outputs({"alerts": cdn.quota_alerts(running, levels)}, batch_id, out)
+        finally:
+            owned.unpersist()
+    return sinks._start(cdn_records(spark, folder, glob, max_files), checkpoint, None, None, available_now).foreachBatch(write).start()
+
+
+def read_quota_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """All alerts raised by complete batches."""
+    alerts = state.latest_rows(spark, f"{out}/alerts", ["owner_id", "level"], state.complete_until(spark, out))
+    return alerts.select("owner_id", "level", "offset", "arrived_at", "total")
+
+
 def cdn_rejects(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None,
                 available_now: bool = False) -> StreamingQuery:
     bad = rejected(cdn.parse_cdn_lines(cdn_records(spark, folder, glob)))

@@ -104,6 +104,17 @@ def test_running_traffic_stream_equals_batch(spark, base, lanes):
     assert _rows(got.drop("batch_id")) == _rows(want)
 
 
+def test_quota_alerts_are_raised_once_across_restarts(spark, base):
+    src, out, ckpt = _tmp(), _tmp(), _tmp()
+    owners = load(spark, base, "domain_owners")
+    for part in _deliveries(load(spark, base, "cdn_lines"), "arrival_ts", 3):
+        _deliver(part, src)
+        jobs.traffic_quota_alerts(spark, src, owners, out, ckpt, available_now=True, max_files=1).awaitTermination()
+    want = _rows(cdn.traffic_quota_alerts(spark, base))
+    assert want and _rows(jobs.read_quota_alerts(spark, out)) == want
+    assert spark.read.parquet(f"{out}/alerts").count() == sum(want.values())
+
+
 def test_readers_wait_for_complete_batches_and_use_folded_tables(spark):
     out = _tmp()
     clicks_of = lambda n: spark.createDataFrame([("d", 1, n), ("d", 2, 1)], "day string, course_id long, click_count long")
