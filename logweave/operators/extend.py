@@ -35,6 +35,37 @@ def apply_table_function(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFram
     return df.mapInPandas(run, schema)
 
 
+def join_table_function(df: DataFrame, handler: type, schema: T.StructType | str, args: Sequence[str],
+                        how: str = "inner") -> DataFrame:
+    """Each row of ``df`` beside every row that ``handler().eval(*args)`` yields for it; ``how="left"`` also keeps rows
+    for which it yields none, with nulls beside them."""
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (None,) * len(fields)
+
+    class OrNulls(handler):
+        def eval(self, *values):
+            empty = True
+            for row in super().eval(*values) or ():
+                empty = False
+                yield row
+            if empty:
+                yield nulls
+
+    # Spark 4.1 plans a left lateral join with a Python table function as an inner one, so the function adds the nulls.
+    function = F.udtf(OrNulls if how == "left" else handler, returnType=fields)
+    return df.lateralJoin(function(*[F.col(a).outer() for a in args]))
+
+
+def apply_to_groups(df: DataFrame, handler: type, schema: T.StructType | str, keys: Sequence[str],
+                    order: Sequence[Column | str] = ()) -> DataFrame:
+    """Run a table function once per group of ``keys``: ``eval(row)`` sees the group's rows one by one in ``order``,
+    ``terminate()`` ends it, and both may yield rows. It streams, so a group need not fit in memory."""
+    table = df.asTable().partitionBy(*keys)
+    return F.udtf(handler, returnType=schema)(table.orderBy(*order) if order else table)
+
+
 def apply_aggregate(df: DataFrame, keys: Sequence[str], add: Callable[[pd.DataFrame], pd.DataFrame],
                     merge: Callable[[pd.DataFrame], pd.DataFrame], partial_schema: T.StructType | str,
                     schema: T.StructType | str) -> DataFrame:
@@ -99,7 +130,3 @@ def join_side_table(df: DataFrame, side: DataFrame, on: str | Sequence[str], how
     """A side input that is a table: broadcast it when proven small, else a shuffle join."""
     side = F.broadcast(side) if row_count_at_most(side, max_rows) else side
     return df.join(side, on, how)
-
-
-def column_of(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c

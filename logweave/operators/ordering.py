@@ -61,18 +61,14 @@ def global_sort(df: DataFrame, key: str, partitions: int, shard: str = "shard",
                 sample_per_shard: int = 2000) -> DataFrame:
     """Split rows into ``partitions`` ordered shards by string ``key`` and sort each.
 
-    Boundaries are quantiles of a sample chosen by a hash of the key, so the same
-    input always gives the same shards (a sampling range partitioner may not). The
-    sample holds about ``partitions * sample_per_shard`` keys whatever the input
-    size. Keys compare as UTF-8 bytes, like Spark strings; every key in shard ``i``
+    Boundaries are quantiles of the ``partitions * sample_per_shard`` keys with the
+    smallest hashes, found in one pass, so the same input always gives the same
+    shards (a sampling range partitioner may not). Keys compare as UTF-8 bytes, like Spark strings; every key in shard ``i``
     is below every key in shard ``i + 1``.
     """
-    total = df.count()
-    want = partitions * sample_per_shard
-    keep = 1.0 if total <= want else want / total
-    picked = df.select(key).where(
-        F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < F.lit(int(keep * 1_000_000) or 1))
-    sample = sorted({r[0] for r in picked.collect() if r[0] is not None}, key=lambda k: k.encode("utf-8"))
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    picked = keys.orderBy(F.xxhash64(key), key).limit(partitions * sample_per_shard)
+    sample = sorted((r[0] for r in picked.collect()), key=lambda k: k.encode("utf-8"))
     bounds = [sample[(i * len(sample)) // partitions] for i in range(1, partitions)] if sample else []
     bounds = sorted(set(bounds), key=lambda k: k.encode("utf-8"))
     expr = F.lit(len(bounds))
@@ -88,19 +84,23 @@ def secondary_sort(df: DataFrame, first: str, second: str, partitions: int | Non
     return parts.sortWithinPartitions(first, second)
 
 
-def alphabetic_shard(word: Column | str, n: int) -> Column:
+def alphabetic_shard(word: Column | str, n: int, letters: int = 2) -> Column:
     """Shard of a word by its first two letters: index = (c1 - 97) * 26 + (c2 - 97)
     from the code points of the first two characters (a missing second one reads
     as 'a'); shard = index div (676 div n), capped at n - 1; an index outside
-    0..675 (empty word, capitals, digits, other scripts) goes to shard n - 1."""
-    if n < 1 or n > 676:
-        raise ValueError("n must be between 1 and 676")
+    0..675 (empty word, capitals, digits, other scripts) goes to shard n - 1.
+    With ``letters=1`` the first letter alone decides, and 26 takes the place of 676."""
+    if letters not in (1, 2):
+        raise ValueError("letters must be 1 or 2")
+    places = 26 ** letters
+    if n < 1 or n > places:
+        raise ValueError(f"n must be between 1 and {places}")
     w = F.col(word) if isinstance(word, str) else word
     c1 = F.when(F.length(w) >= 1, F.ascii(w))
     c2 = F.when(F.length(w) >= 2, F.ascii(F.substring(w, 2, 1))).otherwise(F.lit(97))
-    index = (c1 - 97) * 26 + (c2 - 97)
-    in_range = index.isNotNull() & (index >= 0) & (index < 676)
-    shard = F.least(F.floor(index / F.lit(676 // n)).cast("int"), F.lit(n - 1))
+    index = c1 - 97 if letters == 1 else (c1 - 97) * 26 + (c2 - 97)
+    in_range = index.isNotNull() & (index >= 0) & (index < places)
+    shard = F.least(F.floor(index / F.lit(places // n)).cast("int"), F.lit(n - 1))
     return F.when(in_range, shard).otherwise(F.lit(n - 1)).cast("int")
 
 

@@ -235,3 +235,44 @@ def test_prepare_features(spark):
     df = spark.createDataFrame(rows, "a string, b string, species string")
     out = ml.prepare_features(df, ["a", "b"], "species", {"Iris-setosa": 0, "Iris-virginica": 2}).collect()
     assert [(r.species, list(r.features)) for r in out] == [(0.0, [5.1, 3.5]), (2.0, [6.0, 2.2])]
+
+
+def test_table_functions_in_lateral_joins_and_per_group(spark):
+    class Pieces:
+        def eval(self, text: str):
+            for n, piece in enumerate((text or "").split()):
+                yield n, piece
+
+    class Climbs:
+        """Per key, how often the value rises from one row to the next."""
+
+        def __init__(self):
+            self.key, self.last, self.climbs = None, None, 0
+
+        def eval(self, row):
+            self.key, self.climbs = row["k"], self.climbs + (self.last is not None and row["v"] > self.last)
+            self.last = row["v"]
+
+        def terminate(self):
+            yield self.key, self.climbs
+
+    df = spark.createDataFrame([(1, "a b"), (2, ""), (3, None), (4, "c")], "id int, text string")
+    inner = extend.join_table_function(df, Pieces, "n int, piece string", ["text"])
+    assert {tuple(r) for r in inner.select("id", "n", "piece").collect()} == {(1, 0, "a"), (1, 1, "b"), (4, 0, "c")}
+    left = extend.join_table_function(df, Pieces, "n int, piece string", ["text"], how="left")
+    assert {r.id for r in left.where("n IS NULL").collect()} == {2, 3} and left.count() == 5
+    values = spark.createDataFrame([("x", 3), ("x", 1), ("y", 5), ("x", 2)], "k string, v int")
+    got = extend.apply_to_groups(values, Climbs, "k string, climbs int", ["k"], ["v"])
+    assert {tuple(r) for r in got.collect()} == {("x", 2), ("y", 0)}
+
+
+def test_global_sort_takes_even_borders_from_a_small_sample(spark):
+    words = spark.range(5000).selectExpr("format_string('%05d', id) AS w").union(spark.sql("SELECT '00000' FROM range(5000)")).union(spark.sql("SELECT CAST(NULL AS STRING)"))
+    shards = ordering.global_sort(words, "w", 4, sample_per_shard=100).where("w > '00000'").groupBy("shard").agg(F.min("w").alias("lo"), F.max("w").alias("hi"), F.count("*").alias("n"))
+    rows = sorted(shards.collect())
+    assert len(rows) == 4 and all(a.hi < b.lo for a, b in zip(rows, rows[1:])) and all(900 < r.n < 1600 for r in rows)
+
+
+def test_shards_by_one_letter(spark):
+    rows = spark.createDataFrame([("a",), ("mz",), ("n",), ("z",), ("",), ("Q",)], "w string").select(ordering.alphabetic_shard("w", 2, letters=1)).collect()
+    assert [r[0] for r in rows] == [0, 0, 1, 1, 1, 1]
