@@ -422,7 +422,8 @@ def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     from logweave.session import ensure_checkpoint_dir
 
     run = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/running_word_count/{uuid.uuid4().hex}"
-    running_word_count(spark, base, f"{run}/table", f"{run}/checkpoint", glob="documents.parquet",
+    # The table may be one file or a folder of files with names of their own.
+    running_word_count(spark, table_path(base, "documents"), f"{run}/table", f"{run}/checkpoint",
                        available_now=True).awaitTermination()
     return state.read_upserts(spark, f"{run}/table", ["word"])
 

@@ -53,6 +53,13 @@ def test_running_word_count_equals_batch(spark, base):
     assert _rows(state.read_upserts(spark, out, ["word"])) == _rows(words.word_count(spark, base))
 
 
+def test_running_word_count_of_a_table_in_several_files(spark, base):
+    folder = _tmp()
+    load(spark, base, "documents").limit(50).repartition(3).write.parquet(f"{folder}/documents.parquet")
+    want = _rows(words.word_count(spark, folder))
+    assert want and _rows(jobs.running_word_count_stream(spark, folder)) == want
+
+
 def _deliveries(table, time: str, parts: int) -> list:
     """A table cut into ``parts`` whose rows follow one another in time."""
     micros = F.unix_micros(time) if dict(table.dtypes)[time] == "timestamp" else F.col(time)
