@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import lines_of, split_drop_trailing, strip_control
 from logweave.operators.ordering import alphabetic_shard, global_sort
+from logweave.session import shuffle_partitions
 from logweave.sources.tables import load
 
 
@@ -75,20 +76,30 @@ def document_terms(docs: DataFrame, text: str = "text") -> Column:
     return F.filter(F.split(F.col(text), " ", -1), lambda t: t != "")
 
 
+MAX_BROADCAST_TERMS = 1_000_000
+
+
 def tf_idf(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Per (document, term): tf, idf = ln((N + 1) / (df + 1)) and tf * idf, where N
     counts all documents.
 
-    Document frequencies are counted from the same (document, term) aggregate, so
-    the planner reuses its shuffle instead of exploding the texts twice; they are
-    joined back on the term (adaptive skew splitting covers very common terms)."""
-    terms = docs.select(id_col, F.explode(F.split(F.col(text), " ", -1)).alias("term")).where(F.col("term") != "")
+    Texts are brought together by document before they are split, as their terms would
+    take several times the space, and all steps reuse that shuffle. Terms of many
+    documents are broadcast with their idf, so the rows that hold them stay where they
+    are; only rows of rare terms are shuffled once more to meet theirs."""
+    together = docs.select(id_col, text).repartition(shuffle_partitions(docs.sparkSession), id_col)
+    terms = together.select(id_col, F.explode(F.split(F.col(text), " ", -1)).alias("term")).where(F.col("term") != "")
     tf = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     df = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
-    idf = df.select(F.col("term").alias("_term"),
+    idf = df.select(F.col("term").alias("_term"), "df",
                     F.ln((n_docs + 1).cast("double") / (F.col("df") + 1)).alias("idf"))
-    joined = tf.join(idf, tf["term"] == idf["_term"])
+    # All frequencies together are at most the number of pieces, so at most MAX_BROADCAST_TERMS terms reach this one.
+    pieces = F.sum(F.when(F.col(text).isNotNull(), F.size(F.split(F.col(text), " ", -1))))
+    often = docs.select(F.coalesce(pieces, F.lit(0)) / MAX_BROADCAST_TERMS).scalar()
+    common, rare = F.broadcast(idf.where(F.col("df") >= often)), idf.where(F.col("df") < often)
+    same = tf["term"] == idf["_term"]
+    joined = tf.join(common, same).unionByName(tf.join(common, same, "left_anti").join(rare, same), allowMissingColumns=True)
     return joined.select(id_col, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from logweave.plans import warehouse, words
@@ -68,3 +70,12 @@ def test_global_sort_is_repeatable(spark, base):
     a = {(r.word, r.shard) for r in words.global_sort_words(spark, base).collect()}
     b = {(r.word, r.shard) for r in words.global_sort_words(spark, base).collect()}
     assert a == b and {s for _, s in a} == {0, 1, 2, 3}
+
+
+def test_rare_terms_get_their_idf_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(words, "MAX_BROADCAST_TERMS", 4)
+    rows = [(1, "a b a"), (1, "a c"), (2, "a  b"), (3, "a d"), (4, None), (None, "a")]
+    got = {(r.doc_id, r.term): (r.tf, round(r.idf, 9)) for r in words.tf_idf(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    idf = {term: round(math.log(7 / (n + 1)), 9) for term, n in {"a": 4, "b": 2, "c": 1, "d": 1}.items()}
+    counts = {(1, "a"): 3, (1, "b"): 1, (1, "c"): 1, (2, "a"): 1, (2, "b"): 1, (3, "a"): 1, (3, "d"): 1, (None, "a"): 1}
+    assert got == {key: (tf, idf[key[1]]) for key, tf in counts.items()}
