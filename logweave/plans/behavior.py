hot_items: rank runs of windows instead of every window of every item

Symptom: hot_items spilled to disk. Each five-minute count of an item was copied into the twelve windows that hold it, and all copies were summed, shuffled and sorted to keep three items a window.
Evidence: 3.5 million events gave 2.6 million counts but 29 million window rows; the stage that summed them spilled 27 MB and held up to 587 MB in a task.
Fix: window_views gives one row for each run of windows over which an item's views stay the same, at most two a count. top_items first ranks the runs that cover the same windows, and lays out only their first three window by window. The streaming job uses both in the same way.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1273 -> 361 s, shuffle 2.53 -> 0.59 GB, spill 1.62 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 68 -> 11 s, peak JVM execution memory of a task 1309 -> 268 MB; at 6 GB of input CPU 6640 -> 1030 s, shuffle 15.09 -> 2.92 GB, spill 10.40 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 272 -> 11 s, peak JVM execution memory of a task 2215 -> 705 MB; with hot keys, at 1 GB of input CPU 1088 -> 331 s, shuffle 2.15 -> 0.51 GB, spill 1.36 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 67 -> 8 s, peak JVM execution memory of a task 1208 -> 168 MB.

@@ -23,26 +23,33 @@ def pane_counts(events: DataFrame, pane_seconds: int) -> DataFrame:
 
 
 def sliding_item_views(events: DataFrame, size_seconds: int = 3600, slide_seconds: int = 300) -> DataFrame:
-    """Views per (window_end, item) for windows [end - size, end), ends on multiples
-    of ``slide``. Rows are counted once per pane, then each pane fans out to the
-    ``size / slide`` windows that contain it."""
+    """Views of every item in the windows [end - size, end), ends on multiples of ``slide``. An item has one row for
+    each run of windows with the same panes of it: the windows with ``from_s`` <= end < ``until_s``."""
     return window_views(pane_counts(events, slide_seconds), size_seconds, slide_seconds)
 
 
 def window_views(panes: DataFrame, size_seconds: int, slide_seconds: int) -> DataFrame:
-    """The same from rows already counted per pane."""
+    """The same from rows already counted per pane. A pane's views come in with the first window that holds it and go
+    out ``size`` later, so an item has at most two runs a pane, not ``size / slide`` windows."""
     if size_seconds % slide_seconds:
         raise ValueError("window size must be a multiple of the slide")
-    per_pane = size_seconds // slide_seconds
-    fanned = panes.select("item_id", "views", F.explode(F.sequence(
-        (F.col("pane") + 1) * slide_seconds, (F.col("pane") + per_pane) * slide_seconds, F.lit(slide_seconds))
-    ).alias("end_s"))
-    return fanned.groupBy("end_s", "item_id").agg(F.sum("views").alias("view_count"))
-
-
-def top_items(window_counts: DataFrame, n: int = 3) -> DataFrame:
-    """Rank items per window by views desc then id; keep ranks 1..n."""
-    ranked = top_n_per_group(window_counts, ["end_s"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
+    first = (F.col("pane") + 1) * slide_seconds
+    # Panes are brought together by item before each becomes two rows.
+    changes = panes.where(F.col("pane").isNotNull()).repartition("item_id").select(
+        "item_id", F.stack(F.lit(2), first, F.col("views"), first + size_seconds, -F.col("views")).alias("from_s", "change"))
+    in_time = Window.partitionBy("item_id").orderBy("from_s")
+    runs = changes.select("item_id", "from_s", F.lead("from_s").over(in_time).alias("until_s"),
+                          F.sum("change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("view_count"))
+    return runs.where("from_s < until_s AND view_count > 0")
+
+
+def top_items(runs: DataFrame, n: int = 3, slide_seconds: int = 300) -> DataFrame:
+    """Rank items per window by views desc then id; keep ranks 1..n. Of the runs over the same windows only the first
+    ``n`` can be among a window's first ``n``, so only those are laid out window by window."""
+    order = [F.col("view_count").desc(), F.col("item_id").asc()]
+    leading = top_n_per_group(runs, ["from_s", "until_s"], order, n)
+    ends = F.sequence(F.col("from_s"), F.col("until_s") - slide_seconds, F.lit(slide_seconds))
+    ranked = top_n_per_group(leading.select(F.explode(ends).alias("end_s"), "item_id", "view_count"), ["end_s"], order, n)
     return ranked.select(F.timestamp_seconds("end_s").alias("window_end"), F.col("rank").cast("int"),
                          "item_id", "view_count")
 
@@ -51,7 +58,7 @@ def hot_items(spark: SparkSession, base: str, n: int = 3, size_seconds: int = 36
               slide_seconds: int = 300) -> DataFrame:
     """Top ``n`` most viewed ('pv') items of every one-hour window sliding by five minutes."""
     views = load(spark, base, "user_behavior").where(F.col("behavior") == "pv").select("ts", "item_id")
-    return top_items(sliding_item_views(views, size_seconds, slide_seconds), n)
+    return top_items(sliding_item_views(views, size_seconds, slide_seconds), n, slide_seconds)
 
 
 def window_counts(events: DataFrame, size_seconds: int, slide_seconds: int | None = None) -> DataFrame:

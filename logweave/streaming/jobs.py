@@ -153,8 +153,8 @@ def hot_items(spark: SparkSession, folder: str, out: str, checkpoint: str, n: in
             if first is not None:
                 counts = state.read_counters(spark, f"{out}/panes", ["pane", "item_id"], "views").where(F.col("pane").between(first, last))
                 windows = behavior.window_views(counts, size_seconds, slide_seconds)
-                ends = touched.select(((F.col("last") + 1) * slide_seconds).alias("end_s"))
-                ranked = behavior.top_items(windows.join(broadcast_if_small(ends), "end_s", "left_semi"), n)
+                ends = touched.select(F.timestamp_seconds((F.col("last") + 1) * slide_seconds).alias("window_end"))
+                ranked = behavior.top_items(windows, n, slide_seconds).join(broadcast_if_small(ends), "window_end", "left_semi")
                 state.write_batch_delta(ranked, batch_id, f"{out}/rankings")
             touched.unpersist()
         finally:

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import pytest
 
 from logweave.plans import behavior, distributions, location
@@ -26,3 +29,28 @@ def test_band_edges(spark):
     rows = [(-999.0,), (0.0,), (50.0,), (51.0,), (500.0,), (501.0,), (None,)]
     df = spark.createDataFrame(rows, "v double").select(distributions.band("v", distributions.PM25_BOUNDS).alias("b"))
     assert [r.b for r in df.collect()] == [2, 1, 1, 2, 6, 7, None]
+
+
+def test_item_views_take_one_row_for_windows_alike(spark):
+    views = spark.createDataFrame([(10, 7), (20, 7), (650, 7)], "ts long, item_id long")
+    runs = behavior.sliding_item_views(views, 3600, 300).select("from_s", "until_s", "view_count")
+    assert sorted(map(tuple, runs.collect())) == [(300, 900, 2), (900, 3900, 3), (3900, 4500, 1)]
+
+
+def test_top_items_equal_counting_every_window(spark):
+    """Made up: repeated views, equal counts, items and times that are null, times before 1970, a pause of hours."""
+    rng = random.Random(3)
+    rows = [(rng.choice([None, rng.randrange(-9000, 9000), rng.randrange(50_000, 54_000)]), rng.choice([None, 1, 1, 1, *range(2, 9)]))
+            for _ in range(300)]
+    windows = {}
+    for ts, item in rows + rows[:20]:
+        for k in range(1, 13) if ts is not None else ():
+            windows.setdefault((ts // 300 + k) * 300, Counter())[item] += 1
+    want = set()
+    for end, counts in windows.items():
+        best = sorted(counts.items(), key=lambda c: (-c[1], c[0] is not None, c[0] or 0))[:3]
+        want |= {(end, rank, item, n) for rank, (item, n) in enumerate(best, 1)}
+    views = spark.createDataFrame(rows + rows[:20], "ts long, item_id long")
+    got = behavior.top_items(behavior.sliding_item_views(views)).selectExpr("unix_seconds(window_end)", "rank", "item_id", "view_count")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+    assert behavior.top_items(behavior.sliding_item_views(views.where("false"))).isEmpty()
