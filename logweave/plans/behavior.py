purchase_journeys: leave out items that a user never bought before following them in time

Symptom: purchase_journeys shuffled 232 MB to follow 3.5 million events, though few of them lead to a purchase.
Evidence: every event was shuffled once by its second, twice by its day and once more by its purchase, and the event table was counted twice over because each use needed other columns. Only at the end were rows without a purchase dropped.
Fix: a null-safe left semi join with the bought user-item pairs now comes first. What it keeps is dealt out by time as well, so Spark can split the join where one user and item have very many events; the rest of the job is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 522 -> 284 s, shuffle 2.56 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.44 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 671 -> 338 MB; at 6 GB of input CPU 1974 -> 709 s, shuffle 15.69 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.67 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 530 -> 292 s, shuffle 2.48 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 671 -> 338 MB.

@@ -191,7 +191,11 @@ def purchase_journeys(spark: SparkSession, base: str) -> DataFrame:
     the seconds from the first of those to the purchase."""
     events = load(spark, base, "user_behavior").where(F.col("behavior").isin("pv", "cart", "fav", "buy"))
     key = ["user_id", "item_id"]
-    moments = events.groupBy(*key, "ts").agg(
+    # Most items that a user looks at are never bought, so their events end here. Dealing the others out by time as well
+    # leaves the join free to split a user and item with very many events.
+    bought_items = events.where(F.col("behavior") == "buy").select(*[F.col(k).alias(f"_{k}") for k in key]).distinct()
+    led_to_buy = events.join(bought_items, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key], "left_semi")
+    moments = led_to_buy.repartition(*key, "ts").groupBy(*key, "ts").agg(
         F.count_if(F.col("behavior") == "buy").alias("buys"), F.count_if(F.col("behavior") == "pv").alias("views"),
         F.count_if(F.col("behavior") == "cart").alias("carts"), F.count_if(F.col("behavior") == "fav").alias("favs"))
     bought = F.when(F.col("buys") > 0, F.col("ts"))

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from logweave.plans import behavior, distributions, location
+from logweave.sources.tables import SCHEMAS
 
 from conftest import assert_same
 
@@ -54,3 +55,18 @@ def test_top_items_equal_counting_every_window(spark):
     got = behavior.top_items(behavior.sliding_item_views(views)).selectExpr("unix_seconds(window_end)", "rank", "item_id", "view_count")
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
     assert behavior.top_items(behavior.sliding_item_views(views.where("false"))).isEmpty()
+
+
+def test_journeys_leave_out_items_never_bought_early(spark, tmp_path, monkeypatch):
+    """Made up: repeated rows, users and items that are null, events without a time."""
+    rows = [(1, 5, "pv", 10), (1, 5, "pv", 10), (1, 5, "buy", 90_000), (1, 5, "buy", 90_000), (1, 5, "cart", 90_001), (1, 6, "pv", 20),
+            (2, 5, "fav", 30), (None, 5, "cart", 40), (None, 5, "buy", 50), (None, 6, "pv", 40), (3, None, "fav", 60), (3, None, "buy", 60),
+            (4, 7, "buy", None), (4, 7, "pv", 70), (5, 8, None, 80), (5, 8, "buy", 80), (5, 8, "pv", None)]
+    table = spark.createDataFrame([(u, i, 1, b, t) for u, i, b, t in rows], SCHEMAS["user_behavior"])
+    table.write.parquet(f"{tmp_path}/user_behavior.parquet")
+    followed = []
+    running_values = behavior.running_values
+    monkeypatch.setattr(behavior, "running_values", lambda df, *a, **b: followed.append(df) or running_values(df, *a, **b))
+    got = behavior.purchase_journeys(spark, str(tmp_path)).collect()
+    assert set(map(tuple, got)) == {(1, 5, 90_000, 2, 0, 0, 89_990), (None, 5, 50, 0, 1, 0, 10), (3, None, 60, 0, 0, 1, 0), (5, 8, 80, 1, 0, 0, None)}
+    assert {(r.user_id, r.item_id) for r in followed[0].collect()} == {(1, 5), (None, 5), (3, None), (4, 7), (5, 8)}
