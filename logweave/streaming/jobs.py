batch_word_count_stream: read the counts of a single micro-batch without adding them up

Symptom: batch_word_count_stream shuffled 361 MB for a log of 600,000 lines.
Evidence: 131 MB of it came from reading the counts back. They were grouped by interval and word once more, although one micro-batch had written them, already grouped.
Fix: read_counters takes grouped=True from jobs whose batches hold each key once, and then returns a single batch's rows as they are. Several batches are added up as before, and other callers see no change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 722 -> 646 s, shuffle 3.41 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 50 MB; at 6 GB of input CPU 2918 -> 2180 s, shuffle 17.29 -> 13.59 GB, spill 0.54 -> 0.00 GB, read 3.90 -> 3.92 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 772 -> 235 MB; with hot keys, at 1 GB of input CPU 768 -> 598 s, shuffle 3.41 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 369 -> 50 MB.

@@ -450,7 +450,7 @@ def batch_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     run = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/batch_word_count/{uuid.uuid4().hex}"
     path = table_path(base, "access_lines")
     arrival_batch_words(spark, path, f"{run}/table", f"{run}/checkpoint", available_now=True).awaitTermination()
-    return state.read_counters(spark, f"{run}/table", ["batch_start", "word"], "count")
+    return state.read_counters(spark, f"{run}/table", ["batch_start", "word"], "count", grouped=True)
 
 
 BATCH_WORD_COUNT_SQL = r"""

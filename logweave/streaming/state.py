@@ -72,10 +72,15 @@ def _joined(folded: DataFrame | None, deltas: DataFrame | None, path: str) -> Da
     return deltas if folded is None else folded if deltas is None else folded.unionByName(deltas)
 
 
-def read_counters(spark: SparkSession, path: str, keys: Sequence[str], value: str, until: int | None = None) -> DataFrame:
-    """Counter totals: the sum of every batch's delta."""
+def read_counters(spark: SparkSession, path: str, keys: Sequence[str], value: str, until: int | None = None,
+                  grouped: bool = False) -> DataFrame:
+    """Counter totals: the sum of every batch's delta. ``grouped`` tells that every batch wrote one row a key, so that
+    what a single batch wrote are totals already."""
     folded, deltas = (d and d.select(*keys, value) for d in read_deltas(spark, path, until))
-    return _joined(folded, deltas, path).groupBy(*keys).agg(F.sum(value).alias(value))
+    rows = _joined(folded, deltas, path)
+    if grouped and len(numbered_children(spark, path, BATCH)) == 1:
+        return rows
+    return rows.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], until: int | None = None) -> DataFrame:

@@ -277,3 +277,13 @@ def test_count_window_stream_equals_batch(spark, base):
     q.awaitTermination()
     got = spark.read.parquet(out)
     assert _rows(got.select("domain", "n", "traffic_sum")) == _rows(cdn_plan.cdn_count_window_traffic(spark, base))
+
+
+def test_counters_of_one_grouped_batch_are_not_added_up(spark):
+    out, keys = _tmp(), ["key"]
+    state.write_batch_delta(spark.createDataFrame([("a", 2), ("b", 1), (None, 4)], "key string, n long"), 0, out)
+    once = state.read_counters(spark, out, keys, "n", grouped=True)
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString()
+    assert _rows(once) == _rows(state.read_counters(spark, out, keys, "n"))
+    state.write_batch_delta(spark.createDataFrame([("a", 5), (None, 1)], "key string, n long"), 1, out)
+    assert {tuple(r) for r in state.read_counters(spark, out, keys, "n", grouped=True).collect()} == {("a", 7), ("b", 1), (None, 5)}
