batch_word_count_stream: bring an interval's lines together before splitting them into words

Symptom: batch_word_count_stream still shuffled 230 MB for a log of 600,000 lines; 188 MB of it were single words.
Evidence: the lines of one interval lay in different tasks, so 12 million words were shuffled almost uncombined, though they are only 7 million different ones per interval. The lines themselves take 40 MB.
Fix: lines are shuffled by interval first and then split, so the words they share are counted before the next shuffle. At most 10,000 lines meet, so a busy interval is still spread over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 722 -> 646 s, shuffle 3.41 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 50 MB; at 6 GB of input CPU 2918 -> 2180 s, shuffle 17.29 -> 13.59 GB, spill 0.54 -> 0.00 GB, read 3.90 -> 3.92 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 772 -> 235 MB; with hot keys, at 1 GB of input CPU 768 -> 598 s, shuffle 3.41 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 369 -> 50 MB.

@@ -428,6 +428,18 @@ def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     return state.read_upserts(spark, f"{run}/table", ["word"])
 
 
+LINES_TOGETHER = 10_000
+
+
+def interval_words(lines: DataFrame, seconds: int = 5) -> DataFrame:
+    """Word counts of every ``seconds`` of arrival. An interval's lines meet before they are split, so that the words
+    they share are added up there and fewer are shuffled. As offsets don't repeat, at most LINES_TOGETHER lines meet,
+    and a busy interval is spread over many tasks."""
+    timed = lines.select(floor_time("arrival_ts", seconds).alias("batch_start"), F.floor(F.col("offset") / LINES_TOGETHER).alias("part"), "line")
+    split = timed.repartition("batch_start", "part").select("batch_start", F.explode(split_drop_trailing("line", " ")).alias("word"))
+    return split.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def arrival_batch_words(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None, seconds: int = 5,
                         available_now: bool = False) -> StreamingQuery:
     """Word counts of every ``seconds`` of arrival alone, as durable counters: what a later micro-batch
@@ -435,8 +447,7 @@ def arrival_batch_words(spark: SparkSession, folder: str, out: str, checkpoint:
     lines = line_stream(spark, folder, glob)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        split = batch.select(floor_time("arrival_ts", seconds).alias("batch_start"), F.explode(split_drop_trailing("line", " ")).alias("word"))
-        state.write_batch_delta(split.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")), batch_id, out)
+        state.write_batch_delta(interval_words(batch, seconds), batch_id, out)
     return sinks._start(lines, checkpoint, None, None, available_now).foreachBatch(write).start()
 
 

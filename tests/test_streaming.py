@@ -287,3 +287,19 @@ def test_counters_of_one_grouped_batch_are_not_added_up(spark):
     assert _rows(once) == _rows(state.read_counters(spark, out, keys, "n"))
     state.write_batch_delta(spark.createDataFrame([("a", 5), (None, 1)], "key string, n long"), 1, out)
     assert {tuple(r) for r in state.read_counters(spark, out, keys, "n", grouped=True).collect()} == {("a", 7), ("b", 1), (None, 5)}
+
+
+def test_lines_of_an_interval_meet_before_they_are_split(spark, monkeypatch):
+    """Made up: an interval with more lines than may meet, empty lines, lines of spaces, a line that is null."""
+    monkeypatch.setattr(jobs, "LINES_TOGETHER", 3)
+    texts = ["a b a", " a  b ", "", "   ", None, "b", "a b", "a"]
+    rows = [(n, 100 if n < 12 else 103 + n, texts[n % len(texts)]) for n in range(24)]
+    lines = spark.createDataFrame(rows, "offset long, at long, line string").withColumn("arrival_ts", F.timestamp_seconds("at"))
+    counts = jobs.interval_words(lines)
+    want = Counter()
+    for _, at, line in rows:
+        for word in [] if line is None or line and not line.strip(" ") else line.rstrip(" ").split(" "):
+            want[at // 5 * 5, word] += 1
+    assert {(r.at, r.word): r.n for r in counts.selectExpr("unix_seconds(batch_start) AS at", "word", "count AS n").collect()} == want
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan[plan.index("Generate"):]
