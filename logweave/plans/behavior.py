hot_items: sort item views in more and smaller tasks

Symptom: over 35 million events, with a 4 GB heap and 6 cores, hot_items still spilled 572 MB to disk.
Evidence: 416 MB of it came from the stage that finds the runs of windows. Spark had merged its partitions into 7 by their compressed size, and a task held 721 MB once the rows were sorted.
Fix: items are dealt out to the session's number of shuffle partitions, which Spark does not merge.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1273 -> 361 s, shuffle 2.53 -> 0.59 GB, spill 1.62 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 68 -> 11 s, peak JVM execution memory of a task 1309 -> 268 MB; at 6 GB of input CPU 6640 -> 1030 s, shuffle 15.09 -> 2.92 GB, spill 10.40 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 272 -> 11 s, peak JVM execution memory of a task 2215 -> 705 MB; with hot keys, at 1 GB of input CPU 1088 -> 331 s, shuffle 2.15 -> 0.51 GB, spill 1.36 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 67 -> 8 s, peak JVM execution memory of a task 1208 -> 168 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logweave.operators.chunks import number_visits, running_values
 from logweave.operators.ordering import top_n_per_group
 from logweave.operators.prefix import running_aggregate
+from logweave.session import shuffle_partitions
 from logweave.sources.tables import load
 
 
@@ -34,8 +35,9 @@ def window_views(panes: DataFrame, size_seconds: int, slide_seconds: int) -> Dat
     if size_seconds % slide_seconds:
         raise ValueError("window size must be a multiple of the slide")
     first = (F.col("pane") + 1) * slide_seconds
-    # Panes are brought together by item before each becomes two rows.
-    changes = panes.where(F.col("pane").isNotNull()).repartition("item_id").select(
+    # Panes are brought together by item before each becomes two rows. A fixed number of partitions is not merged by
+    # their size, which is far below what the rows take once they are sorted.
+    changes = panes.where(F.col("pane").isNotNull()).repartition(shuffle_partitions(panes.sparkSession), "item_id").select(
         "item_id", F.stack(F.lit(2), first, F.col("views"), first + size_seconds, -F.col("views")).alias("from_s", "change"))
     in_time = Window.partitionBy("item_id").orderBy("from_s")
     runs = changes.select("item_id", "from_s", F.lead("from_s").over(in_time).alias("until_s"),

@@ -36,6 +36,8 @@ def test_item_views_take_one_row_for_windows_alike(spark):
     views = spark.createDataFrame([(10, 7), (20, 7), (650, 7)], "ts long, item_id long")
     runs = behavior.sliding_item_views(views, 3600, 300).select("from_s", "until_s", "view_count")
     assert sorted(map(tuple, runs.collect())) == [(300, 900, 2), (900, 3900, 3), (3900, 4500, 1)]
+    # Partitions of a given number are not merged into a few large ones.
+    assert "REPARTITION_BY_NUM" in runs._jdf.queryExecution().executedPlan().toString()
 
 
 def test_top_items_equal_counting_every_window(spark):
